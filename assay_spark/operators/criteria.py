@@ -79,26 +79,35 @@ def join_criteria_matrix(summary: DataFrame, limits_wide: DataFrame) -> DataFram
     return summary.join(limits_wide, KEYS, "left")
 
 
-def global_limits_row(global_limits: DataFrame) -> DataFrame:
-    """Shared limits reduced to one row: per known criterion its limit and a
-    presence flag; the greatest row_no wins among trimmed names."""
-    g = global_limits.where(F.col("criterion").isNotNull()).select(
-        trim_ws("criterion").alias("criterion"),
-        "row_no",
-        number("limit_text").alias("limit_value"),
-    )
+def reduce_global_limits(prepared: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Per key (or over the whole table): each known criterion's limit and a
+    presence flag.  ``prepared`` holds trimmed ``criterion``, ``row_no`` and
+    ``limit_value``; the greatest row_no wins per name."""
     aggs = []
     for crit, _, lim, _, _ in CHECKS:
         aggs.append(_winning_limit(crit, F.col("row_no")).alias(lim))
-        aggs.append(F.max((F.col("criterion") == crit).cast("int")).alias(f"{lim}_present"))
-    row = g.agg(*aggs)
+        aggs.append(F.max((F.col("criterion") == crit).cast("int")).alias(f"_{lim}_n"))
+    keys = keys or []
+    row = prepared.groupBy(*keys).agg(*aggs)
     return row.select(
+        *keys,
         *[
             c
             for _, _, lim, _, _ in CHECKS
-            for c in (F.col(lim), F.coalesce(F.col(f"{lim}_present") == 1, F.lit(False)).alias(f"{_present(lim)}"))
-        ]
+            for c in (F.col(lim), F.coalesce(F.col(f"_{lim}_n") == 1, F.lit(False)).alias(_present(lim)))
+        ],
+    )
+
+
+def global_limits_row(global_limits: DataFrame) -> DataFrame:
+    """Shared limits reduced to one row: per known criterion its limit and a
+    presence flag; the greatest row_no wins among trimmed names."""
+    g = global_limits.where(F.col("criterion").isNotNull()).select(
+        trim_ws("criterion").alias("criterion"),
+        "row_no",
+        number("limit_text").alias("limit_value"),
     )
+    return reduce_global_limits(g)
 
 
 def _present(limit_col: str) -> str:
