@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from assay_spark.functions.checks import VERDICT_COLUMNS
 from assay_spark.operators import audits, criteria, distribution, evaluation, results, rollups, summary
+from assay_spark.plans.output import write_table
+from assay_spark.session import work_path
 from assay_spark.sources import tables
 
 KEYS = ["study_id", "compound", "level"]
@@ -265,3 +267,80 @@ def lab_method_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.lab_method_scorecard(study_status_rollup(spark, folder))
 
 
+
+
+# --- whole jobs -------------------------------------------------------------------
+
+
+def run_lims_validation(lims_results: DataFrame, acceptance_limits: DataFrame, studies: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """The whole LIMS job, written as tables under ``out_dir``.
+
+    The summary is computed once from current results and written; the
+    evaluation is computed from the written summary (lineage cut there, so
+    a lost executor never reruns the dedupe of all results).  Also writes
+    the resolved criteria and a ``no_valid_data`` warning for every LIMS
+    study without a valid row.  The very large study needs no special
+    path: every aggregate combines partial results map-side.
+    """
+    summ = write_table(summary.level_summary(results.valid_measurements(lims_results, ())), out_dir, "summary")
+    resolved = write_table(criteria.resolve_criteria(acceptance_limits), out_dir, "resolved_criteria")
+    limits = criteria.matrix_limits_wide(
+        resolved.withColumn("limit_id", F.lit(0)), ["row_no", "limit_id"]
+    )
+    rep = evaluation.with_matrix_verdicts(criteria.join_criteria_matrix(summ, limits))
+    rep = write_table(rep.select(*KEYS, *evaluation.REPORT_COLUMNS), out_dir, "evaluation")
+    lims_studies = studies.where(F.col("source") == "lims").select("study_id")
+    issues = (
+        lims_studies.join(summ.select("study_id").distinct(), "study_id", "left_anti")
+        .select(
+            "study_id",
+            F.lit("no_valid_data").alias("code"),
+            F.lit("warning").alias("severity"),
+            F.lit("no current result has a numeric measurement and level").alias("detail"),
+        )
+    )
+    issues = write_table(issues, out_dir, "issues")
+    return {"summary": summ, "evaluation": rep, "resolved_criteria": resolved, "issues": issues}
+
+
+def validate_lims_studies(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole LIMS job; returns summary metrics and verdicts per study, compound, level."""
+    out = run_lims_validation(
+        tables.lims_results(spark, folder), tables.acceptance_limits(spark, folder),
+        tables.studies(spark, folder), work_path(spark, "lims_validation"),
+    )
+    return out["summary"].join(out["evaluation"], KEYS).select(
+        *KEYS, *summary.SUMMARY_COLUMNS, *evaluation.REPORT_COLUMNS
+    )
+
+
+def run_lims_validation_global(lims_results: DataFrame, global_limits: DataFrame, out_dir: str, group_by: str | None = None) -> dict[str, DataFrame]:
+    """LIMS summaries (optionally split by analyst or sample) against the shared limits."""
+    extra = summary.extra_key(group_by)
+    summ = write_table(
+        summary.grouped_summary(results.valid_measurements(lims_results, extra), group_by), out_dir, "summary"
+    )
+    joined = criteria.join_global_criteria(summ, global_limits)
+    rep = evaluation.global_report(joined).select(*KEYS, "group_value", *evaluation.REPORT_COLUMNS)
+    return {"summary": summ, "evaluation": write_table(rep, out_dir, "evaluation")}
+
+
+def validate_lims_studies_global(spark: SparkSession, folder: str, group_by: str | None = None) -> DataFrame:
+    out = run_lims_validation_global(
+        tables.lims_results(spark, folder), tables.global_limits(spark, folder),
+        work_path(spark, "lims_validation_global"), group_by,
+    )
+    keys = [*KEYS, "group_value"]
+    s = out["summary"].select(*keys, "mean", "sd", "n", "rsd_pct", "recovery_pct", "uexp_pct")
+    return _join_null_safe(s, out["evaluation"], keys)
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on keys that may be null (group_value is null without grouping)."""
+    l, r = left.alias("l"), right.alias("r")
+    cond = None
+    for k in keys:
+        c = F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
+        cond = c if cond is None else cond & c
+    others = [c for c in right.columns if c not in keys]
+    return l.join(r, cond, "inner").select(*[F.col(f"l.{c}") for c in left.columns], *[F.col(f"r.{c}") for c in others])

@@ -8,6 +8,7 @@ every executor can reach, so lost executors never take progress with them.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,16 +35,23 @@ def build_session(master: str | None = None, app_name: str = "assay_spark", **co
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raises if none is set."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be set (``spark.checkpoint.dir``) to storage every
+    executor reaches; a missing setting is an error there.  Only a local
+    session without one (tests, a laptop) gets a fresh private folder.
+    """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage reachable by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage reachable by all executors"
+            )
+        path = tempfile.mkdtemp(prefix="assay-spark-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
-    return path
+    return sc.getCheckpointDir() or path
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
