@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assay_spark.functions.metrics import ratio_pct
-from assay_spark.functions.text import number, trim_ws
+from assay_spark.functions.text import number, trim_ws, with_numbers
 
 
 def _named(c: str | Column) -> Column:
@@ -59,17 +59,19 @@ VALID_COLUMNS = [
 def parsed_current_results(lims: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     """Current results with trimmed compound and parsed level and measurement.
 
-    Parsing happens before the dedupe shuffle, so doubles rather than texts
-    are shuffled.
+    Parsing happens in a projection below the dedupe aggregate: it runs once
+    per row inside whole-stage codegen, and doubles rather than texts are
+    shuffled.
     """
-    cols: list[Column] = [
-        F.col("study_id"),
-        trim_ws("compound").alias("compound"),
-        number("level_text").alias("level"),
-        number("result_text").alias("measurement"),
-    ]
-    cols += [F.col(c) for c in extra]
-    return current_results(lims, *cols)
+    extra = list(extra)
+    trimmed = lims.select(
+        "result_id", "loaded_at", "study_id", trim_ws("compound").alias("compound"), "level_text", "result_text", *extra
+    )
+    parsed = with_numbers(
+        trimmed, {"level": "level_text", "measurement": "result_text"},
+        ["result_id", "loaded_at", "study_id", "compound", *extra],
+    )
+    return current_results(parsed, "study_id", "compound", "level", "measurement", *extra)
 
 
 def valid_measurements(lims: DataFrame, extra: Iterable[str] = ("row_no", "compound_pos", "analyst", "sample_type", "analysis_date", "units")) -> DataFrame:
@@ -110,7 +112,7 @@ def distinct_levels(lims: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     levels = (
-        current_results(lims, F.col("study_id"), number("level_text").alias("level"))
+        current_results(lims.select("result_id", "loaded_at", "study_id", number("level_text").alias("level")), "study_id", "level")
         .where(F.col("level").isNotNull())
         .select("study_id", "level")
         .distinct()
