@@ -26,5 +26,5 @@ KEYS = {
     "ingest_global_criteria": ["study_id", "criterion"], "combined_summary": G, "ingest_issues": ["study_id", "code"],
     "issue_code_counts": ["code"], "validate_workbook_folder": G, "validate_workbook_folder_global": [*G, "group_value"],
     "decode_workbook_cells": ["study_id", "sheet", "row_no", "col_no"], "ingest_workbook_stream": G,
-    "report_bundle": ["study_id", "table_name"],
+    "report_bundle": ["study_id", "table_name"], "approx_recovery_box_stats": G, "report_workbooks": ["study_id"],
 }
