@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from assay_spark.functions.checks import VERDICT_COLUMNS
 from assay_spark.operators import audits, criteria, distribution, evaluation, results, rollups, summary
 from assay_spark.plans.output import write_table
-from assay_spark.session import work_path
+from assay_spark.session import checkpoint_dir, work_path
 from assay_spark.sources import tables
 
 KEYS = ["study_id", "compound", "level"]
@@ -216,20 +216,31 @@ def recovery_points(spark: SparkSession, folder: str) -> DataFrame:
     return _points(spark, folder)
 
 
+def _stored_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Recovery points checkpointed to the shared checkpoint folder.
+
+    The box statistics read the points in several passes (sketch, bracket
+    counts, fences); cutting the lineage here means the dedupe of all
+    results runs once, and a lost executor restarts from the stored points.
+    """
+    checkpoint_dir(spark)
+    return _points(spark, folder).checkpoint()
+
+
 def recovery_box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return distribution.recovery_box_stats(_points(spark, folder))
+    return distribution.recovery_box_stats(_stored_points(spark, folder))
 
 
 def recovery_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    return distribution.recovery_outliers(_points(spark, folder))
+    return distribution.recovery_outliers(_stored_points(spark, folder))
 
 
 def approx_recovery_box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return distribution.approx_recovery_box_stats(_points(spark, folder))
+    return distribution.approx_recovery_box_stats(_stored_points(spark, folder))
 
 
 def outliers_by_analyst(spark: SparkSession, folder: str) -> DataFrame:
-    return distribution.outliers_by_analyst(distribution.recovery_outliers(_points(spark, folder)))
+    return distribution.outliers_by_analyst(distribution.recovery_outliers(_stored_points(spark, folder)))
 
 
 # --- audits and rollups ---------------------------------------------------------
