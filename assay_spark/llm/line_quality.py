@@ -109,3 +109,9 @@ def judge_documents(docs: DataFrame, host: str = "source", max_documents: int =
     return measures.drop("lines").join(removed, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (own >= min_words)).alias("kept"), own.alias("own_words"))
+
+
+def keep_documents(docs: DataFrame, **limits) -> DataFrame:
+    """The rows of ``docs`` whose document is kept; rows that share a doc_id stay if one of them is."""
+    kept = judge_documents(docs, **limits).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay_spark.llm import chat_format, line_quality, mixing, packing, pivot_search, simhash, wrapper_induction
+from assay_spark.llm import chat_format, line_quality, mixing, packing, pivot_search, pseudo_likelihood, secret_tagger, simhash, toxicity, wrapper_induction
 from assay_spark.sources.tables import read_table
 
 
@@ -65,3 +65,26 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     texts = wrapper_induction.extract_main_text(read_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by pattern, a digest of the patterns' spans, and all spans."""
+    found = secret_tagger.find_secrets(read_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != "tagged")
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels outside the held-out quarter."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "threshold", "flagged")
+
+
+def likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a model of all documents."""
+    return pseudo_likelihood.score_texts(read_table(spark, folder, "documents"))

@@ -131,3 +131,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     reached = smallest_reachable(close_links(prints, max_distance))
     labels = prints.join(reached, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     return rows.join(labels, "bits").select("doc_id", "bits", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` of one document, that of the smallest doc_id, for each group of near-duplicates."""
+    first = near_duplicates(docs, **options).where("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi")
