@@ -94,6 +94,8 @@ def wrapper(template: list) -> dict:
     walk(template, ())
     if not slots:  # one page, or copies of it: nothing tells template from content
         slots, constant = sorted(constant), set()
+    in_article = lambda path: any(label.split(".")[0] in ARTICLE for label in path)
+    slots = [path for path in slots if in_article(path)] or slots
     part = list(slots[0]) if slots else []
     for path in slots[1:]:
         while part and list(path[: len(part)]) != part:
@@ -101,7 +103,6 @@ def wrapper(template: list) -> dict:
     article = [i for i, label in enumerate(part) if label.split(".")[0] in ARTICLE]
     if article:
         part = part[: article[0] + 1]
-    in_article = lambda path: any(label.split(".")[0] in ARTICLE for label in path)
     return {"part": part, "constant": sorted(p for p in constant - set(slots) if not in_article(p))}
 
 
