@@ -69,7 +69,7 @@ class WordTokenizer:
         ids[~from_plain] = np.array([i for x in rest for i in x], np.uint32)
         return ids, offsets
 
-    def encode_texts(self, batch: WordBatch, max_tokens: int = 4_000_000):
+    def encode_texts(self, batch: WordBatch, max_tokens: int = 1_000_000):
         """Yields (text index, ids) in order, building about ``max_tokens`` ids at a time."""
         ids, offsets = self.encode_words(batch.words)
         sizes, starts = np.diff(offsets), offsets[:-1]
