@@ -49,13 +49,20 @@ def bias(mean: Column | str = "mean", level: Column | str = "level") -> Column:
     return _col(mean) - _col(level)
 
 
-def expanded_uncertainty(
+def raw_expanded_uncertainty(
     sd: Column | str = "sd", mean: Column | str = "mean", level: Column | str = "level"
 ) -> Column:
-    """``2 * sqrt(sd^2 + bias^2)`` (coverage factor 2); null when sd is null."""
+    """``2 * sqrt(sd^2 + bias^2)`` (coverage factor 2) before the finiteness guard."""
     sd = _col(sd)
     b = bias(mean, level)
-    return finite_or_null(F.lit(2.0) * F.sqrt(sd * sd + b * b))
+    return F.lit(2.0) * F.sqrt(sd * sd + b * b)
+
+
+def expanded_uncertainty(
+    sd: Column | str = "sd", mean: Column | str = "mean", level: Column | str = "level"
+) -> Column:
+    """Expanded uncertainty; null when sd is null or the result is not finite."""
+    return finite_or_null(raw_expanded_uncertainty(sd, mean, level))
 
 
 def relative_uncertainty_pct(uexp: Column | str = "uexp", level: Column | str = "level") -> Column:

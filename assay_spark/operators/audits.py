@@ -41,31 +41,20 @@ def units_mixing_audit(valid: DataFrame) -> DataFrame:
 def repeated_results_audit(lims: DataFrame) -> DataFrame:
     """Rows, results, exact repeats and corrected results per study.
 
-    ``n_exact_repeats`` is rows minus distinct complete rows (nulls equal),
-    computed by grouping on every column -- the grouping collapses copies
-    map-side.
+    A result's rows with the same load time are copies, so all but one of each
+    load time are repeats.
     """
-    distinct_rows = lims.distinct().groupBy("study_id").agg(
-        F.count(F.lit(1)).alias("_distinct_rows")
-    )
     per_result = lims.groupBy("study_id", "result_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_distinct("loaded_at").alias("_versions"),
-        F.max("loaded_at").alias("_last"),
+        F.max("loaded_at").alias("last_loaded_at"),
     )
-    per_study = per_result.groupBy("study_id").agg(
+    return per_result.groupBy("study_id").agg(
         F.sum("_rows").alias("n_rows"),
         F.count(F.lit(1)).alias("n_results"),
-        F.count(F.when(F.col("_versions") >= 2, 1)).alias("n_corrected"),
-        F.max("_last").alias("last_loaded_at"),
-    )
-    return per_study.join(distinct_rows, "study_id").select(
-        "study_id",
-        F.col("n_rows").cast("bigint").alias("n_rows"),
-        "n_results",
-        (F.col("n_rows") - F.col("_distinct_rows")).cast("bigint").alias("n_exact_repeats"),
-        "n_corrected",
-        "last_loaded_at",
+        F.sum(F.col("_rows") - F.col("_versions")).alias("n_exact_repeats"),
+        F.count_if(F.col("_versions") >= 2).alias("n_corrected"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
     )
 
 

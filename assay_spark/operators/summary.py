@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assay_spark.functions import formatting
+from assay_spark.functions.text import finite_or_null
 from assay_spark.functions.metrics import (
     bias,
     expanded_uncertainty,
+    raw_expanded_uncertainty,
     raw_ratio_pct,
     recovery_pct,
     relative_uncertainty_pct,
@@ -59,6 +61,7 @@ def with_metrics(stats: DataFrame) -> DataFrame:
         .withColumn("recovery_pct", recovery_pct("mean", "level"))
         .withColumn("uexp", expanded_uncertainty("sd", "mean", "level"))
         .withColumn("uexp_pct", relative_uncertainty_pct("uexp", "level"))
+        .withColumn("sd", finite_or_null("sd"))  # its squares can overflow
     )
 
 
@@ -93,7 +96,7 @@ def expanded_uncertainty_table(stats: DataFrame) -> DataFrame:
 
 def guarded_ratios(stats: DataFrame) -> DataFrame:
     """The three summary ratios with a count of those nulled by the finiteness guard."""
-    s = stats.withColumn("uexp", expanded_uncertainty())
+    s = stats.withColumn("uexp", raw_expanded_uncertainty())
     pairs = {"rsd_pct": ("sd", "mean"), "recovery_pct": ("mean", "level"), "uexp_pct": ("uexp", "level")}
     n_guarded = None
     for a, b in pairs.values():
@@ -144,3 +147,29 @@ def formatted_summary(summary: DataFrame) -> DataFrame:
 def uncertainty_report(summary_with_group: DataFrame) -> DataFrame:
     """Keys (extra key kept as ``group_value``), Uexp and %Uexp."""
     return summary_with_group.select(*KEYS, "group_value", "uexp", "uexp_pct")
+
+
+def analyst_precision(by_analyst: DataFrame, pooled: DataFrame) -> DataFrame:
+    """Each analyst's %RSD beside that of all analysts, and whether it is larger in size.
+
+    Differences within a billionth of the larger, or a millionth, are rounding.
+    """
+    pooled = pooled.select(*KEYS, F.col("n").alias("pooled_n"), F.col("rsd_pct").alias("pooled_rsd_pct"))
+    own, all_ = F.abs("analyst_rsd_pct"), F.abs("pooled_rsd_pct")
+    rows = by_analyst.select(*KEYS, "analyst", "n", F.col("rsd_pct").alias("analyst_rsd_pct")).join(pooled, KEYS)
+    return rows.withColumn("less_precise", (own - all_ >= 1e-6) & (own - all_ >= 1e-9 * own))
+
+
+def level_linearity(summary: DataFrame) -> DataFrame:
+    """The least-squares line of mean measurement on level, per study and compound.
+
+    Every level is one point.  One level has no line, and equal means have no correlation.
+    """
+    sums = summary.groupBy("study_id", "compound").agg(
+        F.count(F.lit(1)).alias("n_levels"), F.avg("level").alias("x"), F.avg("mean").alias("y"),
+        F.regr_sxx("mean", "level").alias("sxx"), F.regr_syy("mean", "level").alias("syy"), F.regr_sxy("mean", "level").alias("sxy"))
+    slope = F.when(F.col("n_levels") > 1, F.try_divide("sxy", "sxx"))
+    correlated = F.try_divide(F.col("sxy") * slope, F.col("syy"))
+    return sums.select(
+        "study_id", "compound", "n_levels", finite_or_null(slope).alias("slope"),
+        finite_or_null(F.col("y") - slope * F.col("x")).alias("intercept"), finite_or_null(correlated).alias("r_squared"))

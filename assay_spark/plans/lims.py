@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from assay_spark.functions.checks import VERDICT_COLUMNS
 from assay_spark.operators import audits, criteria, distribution, evaluation, results, rollups, summary
 from assay_spark.plans.output import write_table
-from assay_spark.session import checkpoint_dir, work_path
+from assay_spark.session import work_path
 from assay_spark.sources import tables
 
 KEYS = ["study_id", "compound", "level"]
@@ -101,6 +101,16 @@ def summary_by_sample(spark: SparkSession, folder: str) -> DataFrame:
     return lims_summary(spark, folder, "sample_type")
 
 
+def analyst_precision_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each analyst's %RSD beside the pooled one, to spot less precise replicates."""
+    return summary.analyst_precision(lims_summary(spark, folder, "analyst"), lims_summary(spark, folder))
+
+
+def level_linearity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The line through each compound's mean measurements, to catch recovery that drifts with level."""
+    return summary.level_linearity(lims_summary(spark, folder))
+
+
 def rsd_pct(spark: SparkSession, folder: str) -> DataFrame:
     return summary.metric_columns(lims_summary(spark, folder), "rsd_pct")
 
@@ -217,14 +227,9 @@ def recovery_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_points(spark: SparkSession, folder: str) -> DataFrame:
-    """Recovery points checkpointed to the shared checkpoint folder.
-
-    The box statistics read the points in several passes (sketch, bracket
-    counts, fences); cutting the lineage here means the dedupe of all
-    results runs once, and a lost executor restarts from the stored points.
-    """
-    checkpoint_dir(spark)
-    return _points(spark, folder).checkpoint()
+    """Recovery points as a written table, so that later passes read only the columns they
+    need and the current results are found once."""
+    return write_table(_points(spark, folder), work_path(spark, "recovery_points"), "points")
 
 
 def recovery_box_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,6 +248,11 @@ def outliers_by_analyst(spark: SparkSession, folder: str) -> DataFrame:
     return distribution.outliers_by_analyst(distribution.recovery_outliers(_stored_points(spark, folder)))
 
 
+def recovery_trend_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean recovery per analysis day, to see drift over the validation period."""
+    return distribution.recovery_trend_by_date(_points(spark, folder))
+
+
 # --- audits and rollups ---------------------------------------------------------
 
 

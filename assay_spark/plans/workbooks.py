@@ -80,8 +80,8 @@ def ingest_global_criteria(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_issues(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine table of unusable workbooks and missing optional sheets."""
-    return wb.ingest_issues(_cells(spark, folder), _studies(spark, folder))
+    """Writes the quarantine table of unusable workbooks and missing optional sheets; returns it as written."""
+    return write_table(wb.ingest_issues(_cells(spark, folder), _studies(spark, folder)), work_path(spark, "ingest_issues"), "issues")
 
 
 def issue_code_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +130,8 @@ def combined_summary(spark: SparkSession, folder: str) -> DataFrame:
     from assay_spark.plans.lims import lims_summary
 
     lims_part = lims_summary(spark, folder).withColumn("source", F.lit("lims"))
-    wb_part = summary.level_summary(workbook_valid(_cells(spark, folder))).withColumn("source", F.lit("workbook"))
+    uploaded = _studies(spark, folder).where("source = 'workbook'").select("study_id")
+    wb_part = summary.level_summary(workbook_valid(_cells(spark, folder).join(uploaded, "study_id", "left_semi"))).withColumn("source", F.lit("workbook"))
     cols = ["study_id", "source", *KEYS[1:], *summary.SUMMARY_COLUMNS]
     return lims_part.select(*cols).unionByName(wb_part.select(*cols))
 

@@ -14,6 +14,7 @@ KEYS = {
     "streaming_summary_by_level": G, "validate_lims_studies": G, "validation_report_global": [*G, "group_value"],
     "validate_lims_studies_global": [*G, "group_value"], "criteria_without_data": [*G, "criterion"],
     "criteria_conflicts": [*G, "criterion"], "recovery_points": R, "recovery_box_stats": G, "recovery_outliers": R,
+    "analyst_precision_comparison": [*G, "analyst"], "level_linearity_check": G[:2], "recovery_trend_by_date": [*G[:2], "analysis_day"],
     "outliers_by_analyst": ["study_id", "compound", "analyst"], "unparsed_result_profile": ["study_id", "raw_text"],
     "units_mixing_audit": G, "repeated_results_audit": ["study_id"], "corrected_results_history": R,
     "compound_pass_rates": ["compound"], "study_status_rollup": ["study_id"], "lab_method_scorecard": ["lab_code", "method_code"],
