@@ -49,17 +49,16 @@ def ancestor_links(messages: DataFrame, folder: str) -> tuple[list[DataFrame], D
     state = messages.select("id", F.col("parent").alias("up"), "score").join(known.withColumn("found", F.lit(True)), "up", "left")
     state = state.select("id", F.when(F.col("found"), F.col("up")).alias("up"), F.col("id").alias("root"), F.lit(0).cast("long").alias("depth"), "score")
     state = write_table(state, folder, "up0")
-    links, count = [], state.count()
-    while state.where("up is not null").limit(1).count() and 2 ** len(links) <= count:
-        links.append(state.where("up is not null").select(F.col("id").alias("node"), "up"))
-        above = state.select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("root").alias("top"), F.col("depth").alias("more"), F.col("score").alias("sum"))
-        step = F.lit(2 ** (len(links) - 1))
-        # A message that has reached its root keeps what it has.
-        state = write_table(state.join(above, "up", "left").select(
-            "id", F.col("next").alias("up"), F.coalesce("top", "root").alias("root"),
-            F.when(F.col("up").isNull(), F.col("depth")).otherwise(F.col("more") + step).alias("depth"),
-            (F.col("score") + F.coalesce("sum", F.lit(0.0))).alias("score")), folder, f"up{len(links)}")
-    return links, state.where("up is null")
+    # Only messages that have not reached their root are joined again.
+    links, count, reached, moving = [], state.count(), state.where("up is null"), state.where("up is not null")
+    while moving.limit(1).count() and 2 ** len(links) <= count:
+        links.append(moving.select(F.col("id").alias("node"), "up"))
+        above = reached.union(moving).select(F.col("id").alias("up"), F.col("up").alias("next"), F.col("root").alias("top"), F.col("depth").alias("more"), F.col("score").alias("sum"))
+        state = write_table(moving.join(above, "up").select(
+            "id", F.col("next").alias("up"), F.col("top").alias("root"), (F.col("more") + 2 ** (len(links) - 1)).alias("depth"),
+            (F.col("score") + F.col("sum")).alias("score")), folder, f"up{len(links)}")
+        reached, moving = reached.union(state.where("up is null")), state.where("up is not null")
+    return links, reached
 
 
 def format_conversations(messages: DataFrame, branches: int | None = None) -> DataFrame:
