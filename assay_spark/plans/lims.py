@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay_spark.functions.checks import VERDICT_COLUMNS
-from assay_spark.operators import audits, criteria, distribution, evaluation, results, rollups, summary
+from assay_spark.operators import audits, conclusions, criteria, distribution, evaluation, results, rollups, summary
 from assay_spark.plans.output import write_table
 from assay_spark.session import work_path
 from assay_spark.sources import tables
@@ -253,6 +253,21 @@ def recovery_trend_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return distribution.recovery_trend_by_date(_points(spark, folder))
 
 
+def intermediate_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision within a day and across days, per study, compound and level."""
+    return conclusions.intermediate_precision(lims_valid(spark, folder, ("analysis_date",)))
+
+
+def interlab_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each lab's mean recovery against all labs with the same method, to find a biased lab."""
+    return conclusions.interlab_comparison(_points(spark, folder), tables.studies(spark, folder))
+
+
+def validated_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The concentration ranges in which each compound met its acceptance limits without a gap."""
+    return conclusions.validated_ranges(validation_report(spark, folder))
+
+
 # --- audits and rollups ---------------------------------------------------------
 
 
