@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from assay_spark.operators import criteria, evaluation, rollups, summary
 from assay_spark.plans.output import write_table
+from assay_spark.plans.reports import build_report_workbooks
 from assay_spark.session import work_path
 from assay_spark.sources import tables
 from assay_spark.sources import workbook as wb
 from assay_spark.sources.workbook import CRITERIA_SHEET
+from assay_spark.sources.xlsx import save_files
 
 KEYS = ["study_id", "compound", "level"]
 
@@ -140,14 +142,14 @@ def run_workbook_validation(cells: DataFrame, studies: DataFrame, out_dir: str)
     """The whole matrix-layout workbook job, written as tables under ``out_dir``.
 
     Headers are validated first (the issues table); studies with an error
-    never reach the analysis.  Writes ``issues``, ``summary``,
+    never reach the analysis.  Writes ``issues``, ``measurements``, ``summary``,
     ``applied_criteria``, ``evaluation`` and ``project_info`` and returns
     them as read back from storage.
     """
     issues = write_table(wb.ingest_issues(cells, studies), out_dir, "issues")
     good = wb.matrix_layout_studies(studies).join(wb.error_studies(issues), "study_id", "left_anti")
-    valid = workbook_valid(cells).join(good, "study_id", "left_semi")
-    summ = write_table(summary.level_summary(valid), out_dir, "summary")
+    rows = write_table(wb.unpivot_measurements(cells).join(good, "study_id", "left_semi"), out_dir, "measurements")
+    summ = write_table(summary.level_summary(wb.valid_workbook_measurements(rows)), out_dir, "summary")
     validated = summ.select("study_id").distinct()
     applied = write_table(wb.applied_criteria(cells).join(validated, "study_id", "left_semi"), out_dir, "applied_criteria")
     rep = write_table(matrix_report(summ, cells, studies), out_dir, "evaluation")
@@ -201,10 +203,10 @@ def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """One .xlsx report per validated workbook study, built on the executors."""
-    from assay_spark.plans.reports import build_report_workbooks
-
-    cells = _cells(spark, folder)
-    out = run_workbook_validation(cells, _studies(spark, folder), work_path(spark, "report_workbooks"))
-    return build_report_workbooks(out, wb.discover_compounds(cells))
-
+    """One .xlsx report per validated workbook study: written to shared storage as
+    ``<study_id>.xlsx`` and returned with its sheet names and bytes."""
+    cells, out_dir = _cells(spark, folder), work_path(spark, "report_workbooks")
+    out = run_workbook_validation(cells, _studies(spark, folder), out_dir)
+    books = write_table(build_report_workbooks(out, wb.discover_compounds(cells)), out_dir, "workbooks")
+    save_files(books.withColumn("file_name", F.format_string("%d.xlsx", "study_id")), f"{out_dir}/files")
+    return books

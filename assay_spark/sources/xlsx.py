@@ -1,11 +1,11 @@
 """Reading and writing .xlsx workbooks inside Spark tasks.
 
 An .xlsx file is a zip of XML parts.  Decoding needs only the workbook part
-(sheet names), its relationships (sheet part paths), the shared strings and
-each sheet's ``<c>`` cells.  Writing produces the minimal set of parts a
-spreadsheet application opens.  Both run per file inside ``mapInPandas`` /
-``applyInPandas``: a workbook cannot be split, so one file is the unit of
-work and the decoded cells leave the task as Arrow batches.
+(sheet names), its relationships (sheet part paths), the shared strings, the
+styles that mark dates and each sheet's ``<c>`` cells.  Writing produces the
+minimal set of parts a spreadsheet application opens.  Both run per file
+inside tasks: a workbook cannot be split, so one file is the unit of work and
+the decoded cells leave the task as Arrow batches.
 
 Texts keep every character: characters XML 1.0 cannot carry (and carriage
 returns, which XML parsers fold) are written as ``_xHHHH_`` escapes, the
@@ -14,22 +14,27 @@ spreadsheet convention, and decoded back.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
+import itertools
 import numbers
+import posixpath
 import re
 import zipfile
 from collections.abc import Iterable, Iterator
+from typing import IO
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, Row, SparkSession
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
-_M = "{%s}" % MAIN_NS
 
-CELL_SCHEMA = "study_id long, sheet string, row_no long, col_no int, value string, error string"
+CELL_SCHEMA = "path string, sheet string, row_no long, col_no int, value string, error string"
 
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
@@ -65,94 +70,139 @@ def _unescape_text(text: str) -> str:
     return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text)
 
 
+def _name(tag: str) -> str:
+    """A tag or attribute name without its namespace: strict and transitional files differ only there."""
+    return tag.rsplit("}", 1)[-1]
+
+
+def _parts(elem: ET.Element | None, name: str) -> list[ET.Element]:
+    return [] if elem is None else [child for child in elem if _name(child.tag) == name]
+
+
+def _part(elem: ET.Element | None, name: str) -> ET.Element | None:
+    return next(iter(_parts(elem, name)), None)
+
+
 def _text_of(elem: ET.Element) -> str:
-    """Concatenated ``<t>`` texts of a shared or inline string (rich runs included)."""
-    return "".join(t.text or "" for t in elem.iter(_M + "t"))
+    """Text of a shared or inline string, rich runs included, reading aids left out."""
+    runs = [t for run in _parts(elem, "r") for t in _parts(run, "t")]
+    return _unescape_text("".join(t.text or "" for t in _parts(elem, "t") + runs))
 
 
 # --- decoding -----------------------------------------------------------------
 
+# Number formats that spreadsheets show as dates or times without defining them in the file.
+BUILT_IN_DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+_NOT_FORMAT_LETTERS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
+
+
+def _relations(zf: zipfile.ZipFile, part: str) -> list[tuple[str, str, str]]:
+    """(id, kind, path) of the parts that ``part`` refers to; the file itself is the part ''."""
+    folder, base = posixpath.split(part)
+    root = ET.fromstring(zf.read(posixpath.join(folder, "_rels", base + ".rels")))
+    return [(r.get("Id"), r.get("Type").rsplit("/", 1)[-1], posixpath.normpath(posixpath.join("/", folder, r.get("Target"))).lstrip("/"))
+            for r in root if r.get("TargetMode") != "External"]
+
+
+def _date_styles(styles: ET.Element) -> set[int]:
+    """Indexes of the cell styles that show a number as a date or time."""
+    codes = {int(f.get("numFmtId")): _NOT_FORMAT_LETTERS.sub("", f.get("formatCode", "")) for f in _parts(_part(styles, "numFmts"), "numFmt")}
+    dates = BUILT_IN_DATE_FORMATS - set(codes) | {i for i, code in codes.items() if re.search("[ymdhs]", code.lower())}
+    return {i for i, style in enumerate(_parts(_part(styles, "cellXfs"), "xf")) if int(style.get("numFmtId", 0)) in dates}
+
+
+def date_text(serial: str, from_1904: bool = False) -> str:
+    """ISO text of a day number: ``2024-01-31``, with a time if it has one.
+
+    Numbers below one are times of day; what is no day number stays as it is.
+    """
+    try:
+        days, seconds = divmod(round(float(serial) * 86400), 86400)
+        # Spreadsheets count a 29 February 1900, so later days lie one further on.
+        first = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 30 if days > 60 else 31)
+        moment = first + dt.timedelta(days=days, seconds=seconds)
+    except (ValueError, OverflowError):
+        return serial
+    if days < 0:
+        return serial
+    if days == 0 and not from_1904:
+        return moment.time().isoformat()
+    return moment.isoformat(sep=" ") if seconds else moment.date().isoformat()
+
 
 def decode_workbook(data: bytes) -> Iterator[tuple[str, int, int, str]]:
-    """Yield ``(sheet, row_no, col_no, text)`` for every non-empty cell."""
+    """Yield ``(sheet, row_no, col_no, text)`` for every non-empty cell, sheet by sheet and row by row."""
     zf = zipfile.ZipFile(io.BytesIO(data))
-    names = set(zf.namelist())
-    shared: list[str] = []
-    if "xl/sharedStrings.xml" in names:
-        root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-        shared = [_unescape_text(_text_of(si)) for si in root.findall(_M + "si")]
-    wb = ET.fromstring(zf.read("xl/workbook.xml"))
-    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels.findall("{%s}Relationship" % PKG_REL_NS)}
-    sheets = wb.find(_M + "sheets")
-    for sh in ([] if sheets is None else sheets.findall(_M + "sheet")):
-        target = targets[sh.get("{%s}id" % REL_NS)]
-        path = target.lstrip("/") if target.startswith("/") else "xl/" + target
-        yield from _decode_sheet(sh.get("name"), zf.read(path), shared)
-
-
-def _decode_sheet(name: str, xml: bytes, shared: list[str]) -> Iterator[tuple[str, int, int, str]]:
-    root = ET.fromstring(xml)
-    data = root.find(_M + "sheetData")
-    if data is None:
-        return
-    for row in data.findall(_M + "row"):
-        next_col = 1
-        row_no = int(row.get("r")) if row.get("r") else None
-        for c in row.findall(_M + "c"):
-            ref = c.get("r")
-            if ref:
-                m = _REF.match(ref)
-                col_no, row_no = column_number(m.group(1)), int(m.group(2))
-            else:
-                col_no = next_col
-            next_col = col_no + 1
-            kind = c.get("t", "n")
-            if kind == "inlineStr":
-                is_ = c.find(_M + "is")
-                text = None if is_ is None else _unescape_text(_text_of(is_))
-            else:
-                v = c.find(_M + "v")
-                raw = None if v is None else (v.text or "")
-                if raw is None:
-                    text = None
-                elif kind == "s":
-                    text = shared[int(raw)]
-                elif kind == "b":
-                    text = "TRUE" if raw == "1" else "FALSE"
-                else:
-                    text = _unescape_text(raw) if kind == "str" else raw
-            if text is not None and text != "":
-                yield name, row_no, col_no, text
-
-
-def decode_files(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: binary files -> cells, or one error row per bad file.
-
-    The study id is the file's base name (``<study_id>.xlsx``).
-    """
+    book = {kind: path for _, kind, path in _relations(zf, "")}["officeDocument"]
+    relations = _relations(zf, book)
+    by_kind, by_id = {kind: path for _, kind, path in relations}, {rid: path for rid, _, path in relations}
+    shared = [_text_of(si) for si in _parts(ET.fromstring(zf.read(by_kind["sharedStrings"])), "si")] if "sharedStrings" in by_kind else []
+    dates = _date_styles(ET.fromstring(zf.read(by_kind["styles"]))) if "styles" in by_kind else set()
+    root = ET.fromstring(zf.read(book))
+    settings = _part(root, "workbookPr")
+    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+    for sheet in _parts(_part(root, "sheets"), "sheet"):
+        part = by_id[next(v for k, v in sheet.attrib.items() if _name(k) == "id")]
+        with zf.open(part) as xml:
+            for row_no, col_no, cell in _sheet_cells(xml):
+                text = _cell_text(cell, shared, dates, from_1904)
+                if text:
+                    yield sheet.get("name"), row_no, col_no, text
+
+
+def _sheet_cells(xml: IO[bytes]) -> Iterator[tuple[int, int, ET.Element]]:
+    """Cells with their places; rows and cells without a reference follow the one before them."""
+    row_no = 0
+    for _, row in ET.iterparse(xml):
+        if _name(row.tag) != "row":
+            continue
+        row_no, col_no = int(row.get("r") or row_no + 1), 0
+        for cell in _parts(row, "c"):
+            ref = cell.get("r")
+            col_no = column_number(_REF.match(ref)[1]) if ref else col_no + 1
+            yield row_no, col_no, cell
+        row.clear()
+
+
+def _cell_text(cell: ET.Element, shared: list[str], dates: set[int], from_1904: bool) -> str | None:
+    kind, value = cell.get("t", "n"), _part(cell, "v")
+    if kind == "inlineStr":
+        return None if _part(cell, "is") is None else _text_of(_part(cell, "is"))
+    if value is None or not value.text:
+        return None
+    if kind == "s":
+        return shared[int(value.text)]
+    if kind == "b":
+        return "TRUE" if value.text == "1" else "FALSE"
+    if kind == "d":
+        return value.text.removesuffix("T00:00:00").replace("T", " ")
+    if kind == "str":
+        return _unescape_text(value.text)
+    return date_text(value.text, from_1904) if kind == "n" and int(cell.get("s", 0)) in dates else value.text
+
+
+CELLS_A_BATCH = 20_000
+_BATCH_SCHEMA = pa.schema([("path", pa.string()), ("sheet", pa.string()), ("row_no", pa.int64()), ("col_no", pa.int32()), ("value", pa.string()), ("error", pa.string())])
+
+
+def _file_rows(path: str, content: bytes) -> Iterator[tuple]:
+    error = None
+    try:
+        for cell in decode_workbook(content):
+            yield (path, *cell, None)
+    except Exception as exc:  # a corrupt upload must not stop the job
+        error = f"{type(exc).__name__}: {exc}"
+    yield path, None, None, None, None, error
+
+
+def decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``mapInArrow`` body: each file's cells, then one row without a sheet that closes the
+    file and holds its error, if any.  Cells leave in batches, never as a whole file."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            base = path.rsplit("/", 1)[-1]
-            try:
-                study_id = int(base.rsplit(".", 1)[0])
-            except ValueError:
-                continue
-            try:
-                cells = list(decode_workbook(bytes(content)))
-            except Exception as exc:  # a corrupt upload must not stop the job
-                yield pd.DataFrame(
-                    {"study_id": [study_id], "sheet": [None], "row_no": [None], "col_no": [None],
-                     "value": [None], "error": [f"{type(exc).__name__}: {exc}"[:500]]}
-                ).astype({"row_no": "Int64", "col_no": "Int32"})
-                continue
-            if not cells:
-                continue
-            sheet, row_no, col_no, value = zip(*cells)
-            yield pd.DataFrame(
-                {"study_id": study_id, "sheet": list(sheet), "row_no": list(row_no),
-                 "col_no": list(col_no), "value": list(value), "error": None}
-            ).astype({"row_no": "int64", "col_no": "int32"})
+            rows = _file_rows(path.as_py(), content.as_py())
+            while some := list(itertools.islice(rows, CELLS_A_BATCH)):
+                yield pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*some), _BATCH_SCHEMA)], schema=_BATCH_SCHEMA)
 
 
 # --- encoding -----------------------------------------------------------------
@@ -164,6 +214,7 @@ _CONTENT_TYPES = (
     '<Default Extension="xml" ContentType="application/xml"/>'
     '<Override PartName="/xl/workbook.xml" '
     'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+    '<Override PartName="/xl/styles.xml" ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.styles+xml"/>'
     "{sheets}</Types>"
 )
 _SHEET_TYPE = (
@@ -177,6 +228,13 @@ _ROOT_RELS = (
     'Target="xl/workbook.xml"/></Relationships>'
 )
 
+# Style 0 is plain, style 1 shows a day number as a date.
+_STYLES = (
+    f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<styleSheet xmlns="{MAIN_NS}"><fonts count="1"><font/></fonts>'
+    '<fills count="1"><fill/></fills><borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>'
+    '<cellXfs count="2"><xf numFmtId="0"/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>'
+)
+
 
 def _cell_xml(row_no: int, col_no: int, value) -> str:
     ref = f"{column_letters(col_no)}{row_no}"
@@ -186,6 +244,8 @@ def _cell_xml(row_no: int, col_no: int, value) -> str:
         return f'<c r="{ref}"><v>{int(value)}</v></c>'
     if isinstance(value, numbers.Real):
         return f'<c r="{ref}"><v>{float(value)!r}</v></c>'
+    if isinstance(value, dt.date):
+        return f'<c r="{ref}" s="1"><v>{(value - dt.date(1899, 12, 30)).days}</v></c>'
     text = _escape_text(str(value))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
@@ -194,13 +254,15 @@ def encode_workbook(sheets: list[tuple[str, Iterable[tuple[int, int, object]]]])
     """Build an .xlsx from ``[(sheet name, [(row_no, col_no, value), ...]), ...]``.
 
     Strings become inline text cells, ints and floats numeric cells written
-    with their shortest round-trip form (unrounded), None is left empty.
+    with their shortest round-trip form (unrounded), dates after February 1900
+    date cells; None is left empty.
     """
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         zf.writestr("[Content_Types].xml", _CONTENT_TYPES.format(
             sheets="".join(_SHEET_TYPE.format(i=i + 1) for i in range(len(sheets)))))
         zf.writestr("_rels/.rels", _ROOT_RELS)
+        zf.writestr("xl/styles.xml", _STYLES)
         sheet_entries, rel_entries = [], []
         for i, (name, cells) in enumerate(sheets, start=1):
             sheet_entries.append(f'<sheet name="{escape(name, {chr(34): "&quot;"})}" sheetId="{i}" r:id="rId{i}"/>')
@@ -231,22 +293,38 @@ def encode_workbook(sheets: list[tuple[str, Iterable[tuple[int, int, object]]]])
         zf.writestr(
             "xl/_rels/workbook.xml.rels",
             '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-            f'<Relationships xmlns="{PKG_REL_NS}">{"".join(rel_entries)}</Relationships>',
+            f'<Relationships xmlns="{PKG_REL_NS}">{"".join(rel_entries)}<Relationship Id="styles" '
+            'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/styles" Target="styles.xml"/></Relationships>',
         )
     return buf.getvalue()
 
 
-def read_workbook_folder(spark, folder: str):
-    """Decode every ``.xlsx`` file of a folder into cells (error rows for bad files).
+def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode every ``.xlsx`` file of a folder, whatever its name, as :func:`decode_files` does.
 
     Files are read whole with the ``binaryFile`` source and decoded on the
-    executors; only Arrow batches of cells come back to the JVM.
+    executors; only Arrow batches of cells come back to the JVM.  Spark skips
+    files whose names begin with a dot or an underscore.
     """
     files = (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
+        .option("pathGlobFilter", "*.[xX][lL][sS][xX]")
         .option("recursiveFileLookup", "true")
         .load(folder)
         .select("path", "content")
     )
-    return files.mapInPandas(decode_files, CELL_SCHEMA)
+    return files.mapInArrow(decode_files, CELL_SCHEMA)
+
+
+def save_files(files: DataFrame, folder: str) -> None:
+    """Write each row's ``content`` as the file ``file_name`` of a folder on any storage that
+    Arrow knows by its address.  A task that runs again writes the same files."""
+
+    def save(rows: Iterable[Row]) -> None:
+        storage, root = FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if re.match("file:/[^/]", folder) else folder)
+        storage.create_dir(root)
+        for row in rows:
+            with storage.open_output_stream(posixpath.join(root, row.file_name)) as out:
+                out.write(row.content)
+
+    files.select("file_name", "content").foreachPartition(save)
