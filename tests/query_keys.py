@@ -28,4 +28,6 @@ KEYS = {
     "issue_code_counts": ["code"], "validate_workbook_folder": G, "validate_workbook_folder_global": [*G, "group_value"],
     "decode_workbook_cells": ["study_id", "sheet", "row_no", "col_no"], "ingest_workbook_stream": G,
     "report_bundle": ["study_id", "table_name"], "approx_recovery_box_stats": G, "report_workbooks": ["study_id"],
+    "validated_ranges": [*G[:2], "from_level"], "intermediate_precision": G, "validate_wide_table": G,
+    "interlab_comparison": ["method_code", *G[1:], "lab_code"], "validate_xlsx_folder": ["file_name", *G[1:]],
 }
