@@ -9,6 +9,9 @@ from dataclasses import dataclass, field
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 CLASSES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+# Elements nested deeper hang from the one at this depth, as in browsers.
+DEPTH = 100
+
 # Elements whose content is text of no page.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -29,7 +32,7 @@ BOILERPLATE_NAMES = {
 
 @dataclass
 class Node:
-    """An element: its tag and class names, child elements, and its own blocks of text."""
+    """An element: its tag and class names, whether it lies in boilerplate, child elements, and its own blocks of text."""
 
     label: str
     boilerplate: bool = False
@@ -50,7 +53,7 @@ def read_html(page: str) -> tuple[Node, list[tuple[str, tuple[Node, ...]]]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            around = tuple(node for _, node in stack)
+            around = tuple(node for _, node in (stack if len(stack) <= DEPTH else [*stack[:DEPTH], stack[-1]]))
             around[-1].texts.append(text)
             blocks.append((text, around))
 
@@ -79,12 +82,13 @@ def read_html(page: str) -> tuple[Node, list[tuple[str, tuple[Node, ...]]]]:
             if tag not in RAW:
                 close(ENDS.get(tag, {"p"}), SCOPE)
             names = " ".join(a or b or c for a, b, c in CLASSES.findall(token[3]))
-            node = Node(f"{tag}.{names}" if names else tag, _is_boilerplate(tag, names))
+            label = f"{tag}.{names}" if names else tag
+            node = Node(re.sub(r"\d+", "0", label), stack[-1][1].boilerplate or _is_boilerplate(tag, names))
             if tag in RAW:  # ends at its own end tag only
                 ended = re.compile(f"</{tag}[^>]*>", re.I).search(page, at)
                 at = ended.end() if ended else size
             else:
-                stack[-1][1].children.append(node)
+                stack[min(len(stack), DEPTH) - 1][1].children.append(node)
                 stack.append((tag, node))
     end_block()
     return root, blocks

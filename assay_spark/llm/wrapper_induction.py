@@ -6,7 +6,8 @@ Nodes whose text is the same on all pages belong to the template; those whose
 text varies are slots.  The smallest part of the tree that holds all slots,
 without menus, adverts and the like, is where the host keeps its articles.
 
-Each task aligns its own pages, so only templates are gathered per host.
+Each task aligns its own pages, and their templates are aligned in parts before
+those of a whole host, so no task sees more than its share of a large host.
 """
 
 from __future__ import annotations
@@ -25,21 +26,19 @@ from assay_spark.plans.output import write_table
 from assay_spark.session import work_path
 
 VARIES = -1
+PARTS = 256  # a host's templates are first aligned in so many parts
 ARTICLE = {"article", "main"}
 
 
 def outline(node: Node) -> list:
-    """A page's tree as [label, text key, children] without boilerplate, runs of
-    like-labelled siblings as one node."""
-    children: list = []
+    """A page's tree as [label, text key, children] without boilerplate.  Like-labelled
+    siblings are one node, so the tree stays small however long the page is."""
+    children: dict[str, list] = {}
     for child in node.children:
         if not child.boilerplate:
             new = outline(child)
-            if children and children[-1][0] == new[0]:
-                children[-1] = merge(children[-1], new, same_page=True)
-            else:
-                children.append(new)
-    return [node.label, zlib.crc32("\n".join(node.texts).encode("utf-8", "replace")) if node.texts else 0, children]
+            children[new[0]] = merge(children[new[0]], new, same_page=True) if new[0] in children else new
+    return [node.label, zlib.crc32("\n".join(node.texts).encode("utf-8", "replace")) if node.texts else 0, list(children.values())]
 
 
 def matching(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
@@ -117,7 +116,7 @@ def main_text(page: str, part: list[str], constant: set[tuple]) -> str:
     boilerplate and constant nodes."""
     found, inside = [], []
     for text, around in read_html(page)[1]:
-        if not any(node.boilerplate for node in around):
+        if not around[-1].boilerplate:
             path = tuple(node.label for node in around[1:])
             if path not in constant:
                 found.append(text)
@@ -139,12 +138,17 @@ def host_templates(pages: DataFrame) -> DataFrame:
         for frame in frames:
             yield gather((host, outline(read_html(page)[0])) for host, page in zip(frame.host, frame.html))
 
+    def combine(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("tree")  # alike in whatever order the templates arrive
+        return gather(zip(frame.host, map(json.loads, frame.tree)))
+
     def induce(frame: pd.DataFrame) -> pd.DataFrame:
-        found = gather(zip(frame.host, map(json.loads, frame.tree)))
+        found = combine(frame)
         return pd.DataFrame({"host": found.host, "wrapper": [json.dumps(wrapper(json.loads(t))) for t in found.tree]}, dtype=object)
 
-    aligned = pages.mapInPandas(align, "host string, tree string")
-    return aligned.groupBy("host").applyInPandas(induce, "host string, wrapper string")
+    aligned = pages.mapInPandas(align, "host string, tree string").distinct()
+    parts = aligned.groupBy("host", F.pmod(F.xxhash64("tree"), F.lit(PARTS))).applyInPandas(combine, "host string, tree string")
+    return parts.groupBy("host").applyInPandas(induce, "host string, wrapper string")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

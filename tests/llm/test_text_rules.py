@@ -95,3 +95,12 @@ def test_main_text_of_pages(spark):
     got = [(r.page_id, r.text) for r in wrapper_induction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, host int")).collect()]
     want = [(n, f"Title {n}\nOne & two {n}\na <b> {n}") for n in range(5)] + [(10, ""), (11, ""), (12, "only page\nhere"), (12, "only page\nhere")]
     assert sorted(got) == want
+
+
+def test_deep_and_long_pages(spark):
+    deep = "<div>" * 3000 + "kept" + "<nav>" + "<div>" * 500 + "menu" + "</div>" * 500 + "</nav>" + "</div>" * 3000
+    long = "<article>" + "".join(f"<h2>head {i}</h2><p>text {i}</p>" for i in range(4000)) + "</article>"
+    pages = spark.createDataFrame([(1, "http://a.example/1", deep), (2, "http://b.example/1", long), (3, "http://b.example/2", long.replace("<h2>", "<ul><li>x</ul><h2>", 1))], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in wrapper_induction.extract_main_text(pages).collect()}
+    body = "\n".join(f"head {i}\ntext {i}" for i in range(4000))
+    assert got == {1: "kept", 2: body, 3: "x\n" + body}
