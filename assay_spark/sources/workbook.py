@@ -10,10 +10,12 @@ small row per study -- so no cell table is joined to itself.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assay_spark.functions.text import REQUIRED_HEADERS, blank_to_null, normal_header, number, trim_ws
+from assay_spark.plans.output import write_table
+from assay_spark.session import work_path
 
 DATA_SHEET = "Validation data"
 CRITERIA_SHEET = "Criteria"
@@ -96,79 +98,67 @@ def normalize_headers(cells: DataFrame) -> DataFrame:
     )
 
 
-def data_sheet_studies(cells: DataFrame) -> DataFrame:
-    return sheet(cells, DATA_SHEET).select("study_id").distinct()
+def study_outline(cells: DataFrame) -> DataFrame:
+    """One row per study, from one aggregate over ``cells``: which sheets it has, the
+    width of its Criteria header, the column of each required header (null when
+    absent), ``complete`` if all are there, the compound columns and ``repeated``,
+    the compound names given more than once.
 
-
-def header_layout(cells: DataFrame) -> DataFrame:
-    """One row per study with a measurement sheet: the column of each required
-    header (null when absent)."""
-    found = normalize_headers(cells).groupBy("study_id").agg(
-        *[F.max(F.when(F.col("required_name") == n, F.col("col_no"))).alias(c) for n, c in LAYOUT_COLUMNS.items()]
-    )
-    return data_sheet_studies(cells).join(found, "study_id", "left")
+    Compounds are named header cells right of Notes that are not required names.
+    The arrays are bounded by the sheet width, not by the data.
+    """
+    on = lambda name: F.col("sheet") == name
+    in_header = (F.col("row_no") == 1) & has_content("value")
+    header = F.struct("col_no", normal_header("value").alias("normal"), trim_ws("value").alias("compound"))
+    found = cells.groupBy("study_id").agg(
+        F.bool_or(on(DATA_SHEET)).alias("has_data"),
+        F.bool_or(on(INFO_SHEET)).alias("has_info"),
+        F.bool_or(on(CRITERIA_SHEET)).alias("has_criteria"),
+        F.count_if(on(CRITERIA_SHEET) & in_header).alias("n_header"),
+        F.array_sort(F.collect_list(F.when(on(DATA_SHEET) & in_header, header))).alias("headers"),
+    )
+    # The later column wins when a required name is spelled twice.
+    column = lambda name: F.array_max(F.filter("headers", lambda h: h["normal"] == name.lower())["col_no"])
+    placed = found.select("*", *[column(name).alias(c) for name, c in LAYOUT_COLUMNS.items()])
+    compounds = F.filter("headers", lambda h: (
+        (h["col_no"] > F.col("c_notes")) & (h["compound"] != "") & ~h["normal"].isin([n.lower() for n in REQUIRED_HEADERS])))
+    complete = F.forall(F.array(*LAYOUT_COLUMNS.values()), lambda c: c.isNotNull())
+    listed = placed.withColumn("complete", complete).withColumn("compounds", F.when(F.col("complete"), F.transform(
+        compounds, lambda h, i: F.struct((i + 1).alias("compound_pos"), h["col_no"].alias("col_no"), h["compound"].alias("compound")))))
+    names = listed.withColumn("names", F.array_sort("compounds.compound"))
+    repeated = F.array_distinct(F.filter("names", lambda name, i: name == F.get("names", i - 1)))
+    return names.withColumn("repeated", repeated).drop("headers", "names")
+
+
+def _missing_names() -> Column:
+    return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(n)) for n, c in LAYOUT_COLUMNS.items()]))
 
 
 def missing_columns(cells: DataFrame) -> DataFrame:
     """Required columns absent from each measurement sheet, in required order."""
-    lay = header_layout(cells)
-    missing = F.filter(
-        F.array(*[F.when(F.col(c).isNull(), F.lit(n)) for n, c in LAYOUT_COLUMNS.items()]),
-        lambda x: x.isNotNull(),
-    )
     return (
-        lay.select("study_id", missing.alias("_m"))
-        .where(F.size("_m") > 0)
-        .select("study_id", F.array_join("_m", ", ").alias("missing"), F.size("_m").cast("int").alias("n_missing"))
+        study_outline(sheet(cells, DATA_SHEET)).where(~F.col("complete"))
+        .select("study_id", F.array_join(_missing_names(), ", ").alias("missing"), F.size(_missing_names()).cast("int").alias("n_missing"))
     )
 
 
-def complete_layout(cells: DataFrame) -> DataFrame:
-    """Studies whose measurement sheet has all seven required headers."""
-    lay = header_layout(cells)
-    cond = None
-    for c in LAYOUT_COLUMNS.values():
-        cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    return lay.where(cond)
+def complete_outline(cells: DataFrame) -> DataFrame:
+    """Outlines of studies whose measurement sheet has all seven required headers."""
+    return study_outline(sheet(cells, DATA_SHEET).where(F.col("row_no") == 1)).where("complete")
 
 
 def discover_compounds(cells: DataFrame) -> DataFrame:
     """Compound columns: named header cells right of Notes that are not required names."""
-    lay = complete_layout(cells).select("study_id", "c_notes")
-    norm = normal_header("value")
-    h = header_cells(cells).join(lay, "study_id").where(
-        (F.col("col_no") > F.col("c_notes"))
-        & (trim_ws("value") != "")
-        & ~norm.isin([n.lower() for n in REQUIRED_HEADERS])
-    )
-    by_study = Window.partitionBy("study_id").orderBy("col_no")
-    by_name = Window.partitionBy("study_id", "compound")
-    return h.select(
-        "study_id", "col_no",
-        F.row_number().over(by_study).cast("int").alias("compound_pos"),
-        trim_ws("value").alias("compound"),
-    ).withColumn("is_duplicate", F.count(F.lit(1)).over(by_name) > 1)
+    return complete_outline(cells).select("study_id", "repeated", F.inline("compounds")).select(
+        "study_id", "col_no", "compound_pos", "compound", F.array_contains("repeated", F.col("compound")).alias("is_duplicate"))
 
 
 def study_layout(cells: DataFrame) -> DataFrame:
     """Per analysable study: metadata columns and the compound list.
 
-    Studies with a duplicate compound name are left out.  The compound list
-    is an array with one entry per compound column -- bounded by the sheet
-    width, not by the data.
+    Studies with a duplicate compound name are left out.
     """
-    comps = discover_compounds(cells)
-    per_study = comps.groupBy("study_id").agg(
-        F.max(F.col("is_duplicate").cast("int")).alias("_dup"),
-        F.array_sort(F.collect_list(F.struct("compound_pos", "col_no", "compound"))).alias("compounds"),
-    )
-    return (
-        complete_layout(cells)
-        .join(per_study, "study_id", "left")
-        .where(F.coalesce(F.col("_dup"), F.lit(0)) == 0)
-        .withColumn("compounds", F.coalesce("compounds", F.array().cast(per_study.schema["compounds"].dataType)))
-        .drop("_dup")
-    )
+    return complete_outline(cells).where(F.size("repeated") == 0).select("study_id", *LAYOUT_COLUMNS.values(), "compounds")
 
 
 def body_rows(cells: DataFrame) -> DataFrame:
@@ -232,16 +222,6 @@ def project_info(cells: DataFrame) -> DataFrame:
     )
 
 
-def criteria_header_width(cells: DataFrame) -> DataFrame:
-    """Non-empty cells in row 1 of each Criteria sheet."""
-    return (
-        sheet(cells, CRITERIA_SHEET)
-        .where((F.col("row_no") == 1) & has_content("value"))
-        .groupBy("study_id")
-        .agg(F.count(F.lit(1)).alias("n_header"))
-    )
-
-
 def applied_criteria(cells: DataFrame) -> DataFrame:
     """Criteria matrices as exported: one row per body row and compound column.
 
@@ -338,11 +318,24 @@ def ingest_global_criteria(cells: DataFrame, studies: DataFrame) -> DataFrame:
 # --- Issues ------------------------------------------------------------------
 
 
-def sheet_presence(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("study_id").agg(
-        F.max((F.col("sheet") == DATA_SHEET).cast("int")).alias("has_data"),
-        F.max((F.col("sheet") == INFO_SHEET).cast("int")).alias("has_info"),
-        F.max((F.col("sheet") == CRITERIA_SHEET).cast("int")).alias("has_criteria"),
+def body_checks(cells: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Per study whether a body row has a numeric level (``level_ok``), whether one also has
+    a numeric measurement (``data_ok``), and whether a criterion read without a header has
+    a limit that is text (``limit_bad``)."""
+    in_data = F.col("sheet") == DATA_SHEET
+    read = cells.where((in_data & (F.col("row_no") > 1)) | ((F.col("sheet") == CRITERIA_SHEET) & F.col("col_no").isin(1, 2)))
+    read = read.select("study_id", "sheet", "row_no", "col_no", (trim_ws("value") != "").alias("filled"), number("value").isNotNull().alias("numeric"))
+    columns = outlines.select("study_id", "c_level", F.col("compounds.col_no").alias("measured"))
+    rows = read.join(columns, "study_id").groupBy("study_id", "sheet", "row_no").agg(
+        F.bool_or(in_data & F.col("numeric") & (F.col("col_no") == F.col("c_level"))).alias("level"),
+        F.bool_or(in_data & F.col("numeric") & F.array_contains("measured", F.col("col_no"))).alias("measurement"),
+        F.bool_or(~in_data & F.col("filled") & (F.col("col_no") == 1)).alias("criterion"),
+        F.bool_or(~in_data & F.col("filled") & ~F.col("numeric") & (F.col("col_no") == 2)).alias("text_limit"),
+    )
+    return rows.groupBy("study_id").agg(
+        F.bool_or("level").alias("level_ok"),
+        F.bool_or(F.col("level") & F.col("measurement")).alias("data_ok"),
+        F.bool_or(F.col("criterion") & F.col("text_limit")).alias("limit_bad"),
     )
 
 
@@ -357,69 +350,37 @@ def ingest_issues(cells: DataFrame, studies: DataFrame) -> DataFrame:
     data_sheet_missing, missing_columns, duplicate_compounds.  Warnings:
     no_compounds, no_valid_levels, no_valid_data, info_missing,
     criteria_missing, criteria_malformed.  Data-sheet checks stop at the
-    first data-sheet error.  All inputs are reduced to one row per study
-    before they meet, so the final assembly is a chain of joins on study_id
-    over per-study rows.
+    first data-sheet error.  The cells are read twice: for one outline per
+    study, which is written as a small table, and for the checks of its rows.
     """
-    wb = workbook_studies(studies).select("study_id", "criteria_layout")
-    pres = sheet_presence(cells)
-    miss = missing_columns(cells).select("study_id", "missing")
-    comps = discover_compounds(cells)
-    comp_stats = comps.groupBy("study_id").agg(
-        F.count(F.lit(1)).alias("n_compounds"),
-        F.array_join(
-            F.array_sort(F.collect_set(F.when(F.col("is_duplicate"), F.col("compound")))), ", "
-        ).alias("dups"),
-    )
-    lay = study_layout(cells)
-    rows = body_rows(cells).join(lay.select("study_id", "c_level"), "study_id")
-    level_ok = rows.groupBy("study_id").agg(
-        F.max(number(cell("c_level")).isNotNull().cast("int")).alias("level_ok")
-    )
-    data_ok = (
-        valid_workbook_measurements(unpivot_measurements(cells)).groupBy("study_id").agg(F.lit(1).alias("data_ok"))
-    )
-    crit_hdr = criteria_header_width(cells)
-    glob = global_criteria_rows(cells, studies)
-    glob_bad = (
-        glob.where(F.col("limit_text").isNotNull() & (trim_ws("limit_text") != "") & number("limit_text").isNull())
-        .groupBy("study_id")
-        .agg(F.lit(1).alias("glob_bad"))
-    )
+    outlines = write_table(study_outline(cells), work_path(cells.sparkSession, "ingest_issues"), "outlines")
     s = (
-        wb.join(pres, "study_id", "left")
-        .join(miss, "study_id", "left")
-        .join(comp_stats, "study_id", "left")
-        .join(level_ok, "study_id", "left")
-        .join(data_ok, "study_id", "left")
-        .join(crit_hdr, "study_id", "left")
-        .join(glob_bad, "study_id", "left")
-    )
-    readable = F.col("has_data").isNotNull()
-    has_data = readable & (F.col("has_data") == 1)
-    dup = F.coalesce(F.col("dups"), F.lit("")) != ""
-    chain_ok = has_data & F.col("missing").isNull() & ~dup
-    n_comp = F.coalesce(F.col("n_compounds"), F.lit(0))
+        workbook_studies(studies).select("study_id", "criteria_layout")
+        .join(outlines, "study_id", "left")
+        .join(body_checks(cells, outlines), "study_id", "left")
+    )
+    holds = lambda name: F.coalesce(F.col(name), F.lit(False))
+    readable, has_data = F.col("has_data").isNotNull(), holds("has_data")
+    dup = F.coalesce(F.size("repeated"), F.lit(0)) > 0
+    chain_ok = has_data & holds("complete") & ~dup
     matrix = F.col("criteria_layout").isNull() | (F.col("criteria_layout") == "matrix")
-    has_crit = readable & (F.col("has_criteria") == 1)
-    malformed = has_crit & (
-        (matrix & (F.coalesce(F.col("n_header"), F.lit(0)) < 2))
-        | ((F.col("criteria_layout") == "global") & F.col("glob_bad").isNotNull())
+    malformed = holds("has_criteria") & (
+        (matrix & (F.col("n_header") < 2)) | ((F.col("criteria_layout") == "global") & holds("limit_bad"))
     )
     candidates = F.array(
         _issue("unreadable_workbook", ERROR, ~readable, F.lit("workbook has no decodable cells")),
         _issue("data_sheet_missing", ERROR, readable & ~has_data, F.lit(f"no sheet named '{DATA_SHEET}'")),
-        _issue("missing_columns", ERROR, has_data & F.col("missing").isNotNull(),
-               F.concat(F.lit("missing required columns: "), F.col("missing"))),
-        _issue("duplicate_compounds", ERROR, has_data & F.col("missing").isNull() & dup,
-               F.concat(F.lit("compound names repeated after trimming: "), F.col("dups"))),
-        _issue("no_compounds", WARNING, chain_ok & (n_comp == 0), F.lit("no compound column right of Notes")),
-        _issue("no_valid_levels", WARNING, chain_ok & F.col("level_ok").isNull() | chain_ok & (F.col("level_ok") == 0),
+        _issue("missing_columns", ERROR, has_data & ~holds("complete"),
+               F.concat(F.lit("missing required columns: "), F.array_join(_missing_names(), ", "))),
+        _issue("duplicate_compounds", ERROR, has_data & holds("complete") & dup,
+               F.concat(F.lit("compound names repeated after trimming: "), F.array_join("repeated", ", "))),
+        _issue("no_compounds", WARNING, chain_ok & (F.size("compounds") == 0), F.lit("no compound column right of Notes")),
+        _issue("no_valid_levels", WARNING, chain_ok & ~holds("level_ok"),
                F.lit("no body row has a numeric level")),
-        _issue("no_valid_data", WARNING, chain_ok & (n_comp > 0) & F.col("data_ok").isNull(),
+        _issue("no_valid_data", WARNING, chain_ok & (F.size("compounds") > 0) & ~holds("data_ok"),
                F.lit("no cell has a numeric measurement and level")),
-        _issue("info_missing", WARNING, readable & (F.col("has_info") == 0), F.lit(f"no sheet named '{INFO_SHEET}'")),
-        _issue("criteria_missing", WARNING, readable & (F.col("has_criteria") == 0),
+        _issue("info_missing", WARNING, readable & ~holds("has_info"), F.lit(f"no sheet named '{INFO_SHEET}'")),
+        _issue("criteria_missing", WARNING, readable & ~holds("has_criteria"),
                F.lit(f"no sheet named '{CRITERIA_SHEET}'")),
         _issue("criteria_malformed", WARNING, malformed,
                F.when(matrix, F.lit("criteria matrix header has fewer than two cells"))

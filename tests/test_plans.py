@@ -3,6 +3,8 @@
 import os
 
 from assay_spark.plans import lims
+from assay_spark.sources import tables
+from assay_spark.sources import workbook as wb
 
 
 def _plan(df) -> str:
@@ -22,3 +24,12 @@ def test_validation_report_plan(spark, data_dir):
 def test_summary_partial_aggregation(spark, data_dir):
     plan = _plan(lims.summary_by_level(spark, os.path.join(data_dir, "sf0.001")))
     assert "partial_avg" in plan or "partial_" in plan
+
+
+def test_issues_read_the_cells_twice(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    cells, studies = tables.sheet_cells(spark, folder), tables.studies(spark, folder)
+    scans = lambda df: sum("FileScan parquet" in line and "sheet_cells" in line for line in _plan(df).splitlines())
+    # Once for the outlines, which are written first, and once for the rest.
+    assert scans(wb.study_outline(cells)) == scans(wb.ingest_issues(cells, studies)) == 1
+    assert scans(wb.unpivot_measurements(cells)) == 2
