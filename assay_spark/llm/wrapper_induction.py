@@ -2,8 +2,8 @@
 
 Pages of one host come from few templates.  Their DOM trees are aligned by
 simple tree matching, which pairs children in order so that most nodes match.
-Nodes whose text is the same on all pages belong to the template; those whose
-text varies are slots.  The smallest part of the tree that holds all slots,
+Nodes with the same text on several different pages belong to the template; all
+others are slots, also those that only one page has.  The smallest part of the tree that holds all slots,
 without menus, adverts and the like, is where the host keeps its articles.
 
 Each task aligns its own pages, and their templates are aligned in parts before
@@ -31,14 +31,33 @@ ARTICLE = {"article", "main"}
 
 
 def outline(node: Node) -> list:
-    """A page's tree as [label, text key, children] without boilerplate.  Like-labelled
+    """A page's tree as [label, text key, children, text length] without boilerplate.  Like-labelled
     siblings are one node, so the tree stays small however long the page is."""
     children: dict[str, list] = {}
     for child in node.children:
         if not child.boilerplate:
             new = outline(child)
             children[new[0]] = merge(children[new[0]], new, same_page=True) if new[0] in children else new
-    return [node.label, zlib.crc32("\n".join(node.texts).encode("utf-8", "replace")) if node.texts else 0, list(children.values())]
+    text = "\n".join(node.texts)
+    return [node.label, zlib.crc32(text.encode("utf-8", "replace")) if text else 0, list(children.values()), len(text)]
+
+
+def page_template(page: str) -> list:
+    """A page's tree as [label, text key, children, first, last].  The last two are the smallest and
+    largest key of the pages that hold the node's text, so they differ if several pages do.
+
+    For each node, a page's key is its longest text elsewhere, or 0 if it has none.
+    Copies that differ in a date or a counter thus count as one page.
+    """
+    tree = outline(read_html(page)[0])
+    nodes = [tree]
+    for node in nodes:
+        nodes += node[2]
+    longest = sorted(((node[3], node[1], i) for i, node in enumerate(nodes) if node[1]), reverse=True)[:2] + [(0, 0, -1)] * 2
+    for i, node in enumerate(nodes):
+        key = longest[i == longest[0][2]][1] if node[1] else 0
+        node[3:] = [key, key]
+    return tree
 
 
 def matching(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
@@ -65,34 +84,40 @@ def matching(a: list, b: list) -> tuple[int, list[tuple[int, int]]]:
     return 1 + best[-1][-1], pairs[::-1]
 
 
+def span(a: list[int], b: list[int]) -> list[int]:
+    """The first and last page key of two pairs of them; 0 stands for none."""
+    return [min(a[0] or b[0], b[0] or a[0]), max(a[1], b[1])]
+
+
 def merge(a: list, b: list, same_page: bool = False) -> list:
     """The template of two trees of equal label.  A node's text key is kept if both have the
     same, and is VARIES otherwise; nodes that only one tree has stay in their place."""
     if same_page:
-        key = zlib.crc32(f"{a[1]} {b[1]}".encode()) if b[1] else a[1]
+        key, held = zlib.crc32(f"{a[1]} {b[1]}".encode()) if b[1] else a[1], [a[3] + b[3]]
     else:
-        key = a[1] if a[1] == b[1] else VARIES
+        key, held = a[1] if a[1] == b[1] else VARIES, span(a[3:], b[3:])
     children, i, j = [], 0, 0
     for x, y in matching(a, b)[1]:
         children += a[2][i:x] + b[2][j:y] + [merge(a[2][x], b[2][y], same_page)]
         i, j = x + 1, y + 1
-    return [a[0], key, children + a[2][i:] + b[2][j:]]
+    return [a[0], key, children + a[2][i:] + b[2][j:], *held]
 
 
 def wrapper(template: list) -> dict:
     """Where a template keeps content: the path of labels to the part that holds all slots,
-    and the paths of nodes with constant text, which are left out of it."""
-    slots, constant = [], set()
+    and the paths of nodes with the same text on several pages, which are left out of it."""
+    found: dict[tuple, list] = {}
 
     def walk(node: list, path: tuple) -> None:
         if node[1]:
-            (slots.append if node[1] == VARIES else constant.add)(path)
+            key, *held = found.get(path, [node[1], *node[3:]])
+            found[path] = [key if key == node[1] else VARIES, *span(held, node[3:])]
         for child in node[2]:
             walk(child, (*path, child[0]))
 
     walk(template, ())
-    if not slots:  # one page, or copies of it: nothing tells template from content
-        slots, constant = sorted(constant), set()
+    constant = {path for path, (key, first, last) in found.items() if key != VARIES and first != last}
+    slots = [path for path in found if path not in constant]
     in_article = lambda path: any(label.split(".")[0] in ARTICLE for label in path)
     slots = [path for path in slots if in_article(path)] or slots
     part = list(slots[0]) if slots else []
@@ -102,7 +127,7 @@ def wrapper(template: list) -> dict:
     article = [i for i, label in enumerate(part) if label.split(".")[0] in ARTICLE]
     if article:
         part = part[: article[0] + 1]
-    return {"part": part, "constant": sorted(p for p in constant - set(slots) if not in_article(p))}
+    return {"part": part, "constant": sorted(p for p in constant if not in_article(p))}
 
 
 @lru_cache(maxsize=1024)
@@ -136,7 +161,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
     def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield gather((host, outline(read_html(page)[0])) for host, page in zip(frame.host, frame.html))
+            yield gather((host, page_template(page)) for host, page in zip(frame.host, frame.html))
 
     def combine(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("tree")  # alike in whatever order the templates arrive

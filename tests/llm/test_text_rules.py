@@ -97,6 +97,21 @@ def test_main_text_of_pages(spark):
     assert sorted(got) == want
 
 
+def test_text_that_one_page_alone_has_is_kept(spark):
+    # Pages made up for the test: no article element, an own container or table on some, and copies.
+    body = lambda n: f"report {n} on the samples of that week and their levels"
+    page = lambda n, inner: f"<body><div class=top>Welcome to all</div><h1>Title {n}</h1>{inner}</body>"
+    inner = ["<div class=text><p>{}</p></div>"] * 3 + ["<div class=text><p>{}</p><table><tr><td>only here</table><blockquote>quoted</blockquote></div>"] * 2
+    names = ["ash", "elm", "oak"]
+    rows = [(n, f"http://a.example/{n}", page(min(n, 3), x.format(body(min(n, 3))))) for n, x in enumerate(inner)]
+    rows += [(10 + n, f"http://b.example/{n}", page(n, f"<div id=post-{name}><p>{body(n)}</p></div>")) for n, name in enumerate(names)]
+    rows += [(20 + n, f"http://c.example/{n}", f"<p>{body(0)}</p>" + f"<div>seen {n}</div>" * n) for n in range(2)]
+    got = {r.page_id: r.text for r in wrapper_induction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {n: f"Title {n}\n{body(n)}" for n in range(3)} | {n: f"Title 3\n{body(3)}\nonly here\nquoted" for n in (3, 4)}
+    want |= {10 + n: f"Title {n}\n{body(n)}" for n in range(3)} | {20: body(0), 21: f"{body(0)}\nseen 1"}
+    assert got == want
+
+
 def test_deep_and_long_pages(spark):
     deep = "<div>" * 3000 + "kept" + "<nav>" + "<div>" * 500 + "menu" + "</div>" * 500 + "</nav>" + "</div>" * 3000
     long = "<article>" + "".join(f"<h2>head {i}</h2><p>text {i}</p>" for i in range(4000)) + "</article>"
