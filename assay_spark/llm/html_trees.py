@@ -27,7 +27,15 @@ BOILERPLATE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog"
 BOILERPLATE_NAMES = {
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "header", "footer", "sidebar", "aside", "ad", "ads", "advert", "adverts",
     "advertisement", "banner", "promo", "sponsored", "sponsor", "notice", "notices", "alert", "cookie", "cookies", "consent", "gdpr", "popup", "modal",
-    "newsletter", "subscribe", "share", "social", "comment", "comments", "respond", "related", "widget", "search", "login", "copyright"}
+    "newsletter", "subscribe", "share", "social", "comment", "comments", "respond", "related", "widget", "search", "login", "copyright",
+    # Compounds.  Others, such as has-sidebar, may say how an element with the article is laid out.
+    *(f"{place}{sign}{name}" for place in ("site", "page", "main", "top", "global", "primary", "secondary") for sign in "-_"
+      for name in ("nav", "navbar", "navigation", "menu", "footer", "banner")),
+    *(f"{name}{sign}{kind}" for name in ("ad", "ads", "cookie", "consent", "newsletter", "share", "social", "search", "login", "nav", "menu", "footer", "widget") for sign in "-_"
+      for kind in ("area", "banner", "bar", "box", "button", "buttons", "form", "icons", "items", "links", "list", "notice", "popup", "signup", "slot", "widgets")),
+    "site-header", "site_header", "comment-list", "comments-area", "comments-section", "comment-respond", "related-posts", "related-articles", "related-links"}
+# These, and elements that contain them, are boilerplate by no class name.
+MAIN = {"html", "body", "main", "article"}
 
 
 @dataclass
@@ -38,16 +46,14 @@ class Node:
     boilerplate: bool = False
     children: list[Node] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
-
-
-def _is_boilerplate(tag: str, names: str) -> bool:
-    return tag in BOILERPLATE_TAGS or not BOILERPLATE_NAMES.isdisjoint(re.split(r"[\s_-]+", names.lower()))
+    holds_main: bool = False
 
 
 def read_html(page: str) -> tuple[Node, list[tuple[str, tuple[Node, ...]]]]:
     """The page's root, and its blocks of text in page order, each with the elements around it."""
     root = Node("")
     stack, blocks, parts = [("", root)], [], []
+    opened = []  # elements in page order: each with the one around it, its tag and its names
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -83,7 +89,14 @@ def read_html(page: str) -> tuple[Node, list[tuple[str, tuple[Node, ...]]]]:
                 close(ENDS.get(tag, {"p"}), SCOPE)
             names = " ".join(a or b or c for a, b, c in CLASSES.findall(token[3]))
             label = f"{tag}.{names}" if names else tag
-            node = Node(re.sub(r"\d+", "0", label), stack[-1][1].boilerplate or _is_boilerplate(tag, names))
+            node = Node(re.sub(r"\d+", "0", label))
+            opened.append((node, stack[-1][1], tag, names))
+            if tag in MAIN:
+                node.holds_main = True
+                for _, around in reversed(stack):
+                    if around.holds_main:
+                        break
+                    around.holds_main = True
             if tag in RAW:  # ends at its own end tag only
                 ended = re.compile(f"</{tag}[^>]*>", re.I).search(page, at)
                 at = ended.end() if ended else size
@@ -91,4 +104,7 @@ def read_html(page: str) -> tuple[Node, list[tuple[str, tuple[Node, ...]]]]:
                 stack[min(len(stack), DEPTH) - 1][1].children.append(node)
                 stack.append((tag, node))
     end_block()
+    for node, around, tag, names in opened:
+        named = bool(names) and not node.holds_main and not BOILERPLATE_NAMES.isdisjoint(names.lower().split())
+        node.boilerplate = around.boilerplate or tag in BOILERPLATE_TAGS or named
     return root, blocks

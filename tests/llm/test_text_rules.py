@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 
 from assay_spark.llm import line_quality, secret_tagger, simhash, wrapper_induction
+from assay_spark.llm.html_trees import read_html
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -112,6 +113,13 @@ def test_text_that_one_page_alone_has_is_kept(spark):
     assert got == want
 
 
+def test_layout_names_do_not_hide_the_article():
+    text = lambda page: [t for t, around in read_html(page)[1] if not around[-1].boilerplate]
+    for start in ("<body class=has-sidebar><div>", "<body class='sidebar'><div>", "<body><div class=no-sidebar>", "<div class=menu><main>",
+                  "<article class='post has-comments'>", "<div id=search><div><article class=comments>"):
+        assert text(start + "<p>text</p><div class='box sidebar'>aside</div><div class=site-footer>end</div><nav>menu") == ["text"]
+
+
 def test_deep_and_long_pages(spark):
     deep = "<div>" * 3000 + "kept" + "<nav>" + "<div>" * 500 + "menu" + "</div>" * 500 + "</nav>" + "</div>" * 3000
     long = "<article>" + "".join(f"<h2>head {i}</h2><p>text {i}</p>" for i in range(4000)) + "</article>"
