@@ -53,9 +53,10 @@ def repeated_words(windows: Column, size: int) -> Column:
 
 
 def text_measures(docs: DataFrame, host: str) -> DataFrame:
-    """Per row its text's measures, and ``lines``: key and word count of each line with a word."""
+    """Per row its text's measures, ``lines``: place, key and word count of each line with a word,
+    and ``document``: the row itself."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long"), F.col(host).cast("string").alias("host"), text.alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), F.col(host).cast("string").alias("host"), text.alias("text"), F.struct("*").alias("document"))
     rows = rows.select(
         "*", words(F.col("text")).alias("words"), F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("shown"))
     rows = rows.select("*", F.when(
@@ -71,11 +72,20 @@ def text_measures(docs: DataFrame, host: str) -> DataFrame:
         (F.size("shown") - F.size(F.array_distinct("shown"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("windows"), 5).alias("n_repeat_words"),
         F.xxhash64("text").alias("text_key"),
-        F.transform("shown", lambda x: F.struct(
-            F.xxhash64(F.col("host"), F.col("host").isNull(), normal(x)).alias("line"), F.size(words(x)).alias("line_words"))).alias("lines"),
+        F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(
+            F.xxhash64(F.col("host"), F.col("host").isNull(), normal(x)).alias("line"), F.size(words(x)).alias("line_words"), i.alias("place"))),
+            lambda x: x["line_words"] > 0).alias("lines"),
+        "document",
     )
 
 
+def without_lines(text: Column, places: Column) -> Column:
+    """The text without its lines at ``places``, counted from 0."""
+    rest = lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places), lambda i: F.get(lines, i))
+    # Bound by a lambda, the text is split once and not for each line.
+    return F.array_join(F.get(F.transform(F.array(F.split(text, "\n")), rest), F.lit(0)), "\n")
+
+
 def frequent_lines(measures: DataFrame, max_documents: int, min_lengths: int) -> DataFrame:
     """Keys of lines that more than ``max_documents`` different texts of a host carry,
     in at least ``min_lengths`` classes of length (16 to a doubling, 64 in all)."""
@@ -89,29 +99,38 @@ def frequent_lines(measures: DataFrame, max_documents: int, min_lengths: int) ->
     )
 
 
-def judge_documents(docs: DataFrame, host: str = "source", max_documents: int = 50, min_lengths: int = 12, min_words: int = 10) -> DataFrame:
-    """Measures and verdict of every row of ``docs`` (``doc_id``, ``text`` and the host column).
-
-    ``base_failed``: fewer than ``min_words`` words, or over 20 % of the words in
-    repeated five-word windows.  ``own_words``: words outside frequent lines;
-    ``kept``: not base_failed, and ``own_words`` reaches ``min_words``.  A null text
-    counts as empty and fails; a null host is a host of its own; repeated rows get
-    equal verdicts; other columns are ignored; no rows give no rows.
-    """
+def judged_rows(docs: DataFrame, host: str = "source", max_documents: int = 50, min_lengths: int = 12, min_words: int = 10) -> DataFrame:
+    """Every row of ``docs`` as ``document``, with its measures, verdict and ``own_text``."""
     measures = write_table(text_measures(docs, host), work_path(docs.sparkSession, "line_quality"), "measures")
     frequent = frequent_lines(measures, max_documents, min_lengths)
     removed = (
         measures.select("row", F.inline("lines")).join(frequent, "line")
-        .groupBy("row").agg(F.sum("line_words").alias("shared_words"))
+        .groupBy("row").agg(F.sum("line_words").alias("shared_words"), F.collect_list("place").alias("places"))
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     own = F.col("n_words") - F.coalesce("shared_words", F.lit(0))
+    text = F.col("document.text").cast("string")
     return measures.drop("lines").join(removed, "row", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & (own >= min_words)).alias("kept"), own.alias("own_words"))
+        failed.alias("base_failed"), (~failed & (own >= min_words)).alias("kept"), own.alias("own_words"),
+        F.when(F.col("places").isNull(), text).otherwise(without_lines(text, F.col("places"))).alias("own_text"), "document")
+
+
+def judge_documents(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
+    """Measures and verdict of every row of ``docs`` (``doc_id``, ``text`` and the host column).
+
+    ``base_failed``: fewer than ``min_words`` words, or over 20 % of the words in
+    repeated five-word windows.  ``own_text``: the text without frequent lines, the
+    others in order; ``own_words``: its words; ``kept``: not base_failed, and
+    ``own_words`` reaches ``min_words``.  A null text counts as empty and fails; a
+    null host is a host of its own; repeated rows get equal verdicts; other columns
+    are ignored; no rows give no rows.
+    """
+    return judged_rows(docs.select("doc_id", "text", host), host, **limits).drop("document")
 
 
 def keep_documents(docs: DataFrame, **limits) -> DataFrame:
-    """The rows of ``docs`` whose document is kept; rows that share a doc_id stay if one of them is."""
-    kept = judge_documents(docs, **limits).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """The rows of ``docs`` that are kept, each judged by itself whatever its doc_id, with
+    frequent lines taken out of their text."""
+    kept = judged_rows(docs, **limits).where("kept")
+    return kept.select(*(F.col("own_text" if c.lower() == "text" else f"document.`{c}`").alias(c) for c in docs.columns))

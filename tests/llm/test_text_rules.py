@@ -40,6 +40,17 @@ def test_boilerplate_is_rejected_and_copies_are_not(spark):
     assert [d for d, k in kept.items() if not k] == [100]
 
 
+def test_frequent_lines_are_taken_out_of_kept_texts(spark):
+    rng = np.random.default_rng(9)
+    own = lambda n: " ".join("w" + str(x) for x in rng.integers(0, 10**9, n))
+    notice = "all rights in this text are reserved by the site and its many owners"
+    parts = [(own(12 + 5 * i), own(3)) for i in range(80)]
+    rows = [(i, f"{a}\n{notice}\n\n{b}\n {notice.upper()}\n", "a", i) for i, (a, b) in enumerate(parts)] + [(100, notice + "\n" + own(2), "a", 100), (101, notice, "b", 101)]
+    kept = line_quality.keep_documents(spark.createDataFrame(rows, "doc_id long, text string, source string, row int"))
+    assert kept.columns == ["doc_id", "text", "source", "row"]
+    assert {r.row: r.text for r in kept.collect()} == {i: f"{a}\n\n{b}\n" for i, (a, b) in enumerate(parts)} | {101: notice}
+
+
 def test_fingerprint_groups_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     base = [[f"w{x}" for x in rng.integers(0, 5000, 400)] for _ in range(12)]
