@@ -134,6 +134,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` of one document, that of the smallest doc_id, for each group of near-duplicates."""
-    first = near_duplicates(docs, **options).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of ``docs`` for each group of near-duplicates, that of the smallest doc_id.
+
+    Rows are told apart by a key of their own, so a doc_id may be null or repeated;
+    null comes last, and of equal ones the first row stays.
+    """
+    row = "simhash_row" + "_" * sum(c.lower().startswith("simhash_row") for c in docs.columns)
+    docs = write_table(docs.withColumn(row, F.monotonically_increasing_id()), work_path(docs.sparkSession, "simhash"), "documents")
+    groups = near_duplicates(docs.select(F.col(row).alias("doc_id"), "text"), **options).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(row).alias("row"))
+    first = docs.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select(F.col("first.row").alias(row)), row, "left_semi").drop(row)

@@ -51,6 +51,17 @@ def test_frequent_lines_are_taken_out_of_kept_texts(spark):
     assert {r.row: r.text for r in kept.collect()} == {i: f"{a}\n\n{b}\n" for i, (a, b) in enumerate(parts)} | {101: notice}
 
 
+def test_rows_with_null_or_repeated_ids_are_judged_by_themselves(spark):
+    rng = np.random.default_rng(10)
+    a, b, c, d = (" ".join(f"w{x}" for x in rng.integers(0, 10**9, 40)) for _ in range(4))
+    rows = [(None, a), (None, b), (1, c), (1, c), (1, "short"), (2, c), (1, d), (None, d)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, source string")
+    kept = line_quality.keep_documents(docs)
+    assert sorted(r.text for r in kept.collect()) == sorted(t for _, t in rows if t != "short")
+    assert {(r.doc_id, r.text) for r in simhash.without_near_duplicates(kept).collect()} == {(None, a), (None, b), (1, c), (1, d)}
+    assert simhash.without_near_duplicates(kept).count() == 4
+
+
 def test_fingerprint_groups_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     base = [[f"w{x}" for x in rng.integers(0, 5000, 400)] for _ in range(12)]
