@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay_spark.llm import chat_format, line_quality, mixing, packing, pivot_search, pseudo_likelihood, secret_tagger, simhash, toxicity, wrapper_induction
+from assay_spark.llm import chat_format, hard_negatives, line_quality, metric_join, mixing, packing, periodic_runs, pivot_search, pseudo_likelihood, secret_tagger, simhash, toxicity, wrapper_induction
 from assay_spark.sources.tables import read_table
 
 
@@ -39,14 +39,40 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def whole_steps(vectors: DataFrame, steps: int) -> DataFrame:
+    """Adds ``components``: the embedding in steps of 1/``steps``, rounded down.  Vectors that are
+    null or hold a null or non-finite component are left out."""
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return vectors.where(usable).withColumn("components", F.transform("embedding", lambda x: F.floor(steps * x.cast("double")).cast("double")))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector with all others, at 1/1024 steps."""
-    step = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")).cast("double"))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = read_table(spark, folder, "embeddings").where(usable).select("vec_id", step.alias("components"))
+    vectors = whole_steps(read_table(spark, folder, "embeddings"), 1024).select("vec_id", "components")
     return pivot_search.top_k(vectors, F.col("vec_id") % 100 == 0)
 
 
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector (vec_id, label, embedding), scored at 1/256 steps."""
+    return hard_negatives.mine_hard_negatives(whole_steps(vectors, 256).select("vec_id", "label", "components"), F.col("vec_id") % 100 == 0)
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicates among vectors of one label: links, component, and the one vector kept of each."""
+    linked = metric_join.linked_vectors(read_table(spark, folder, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with the most periods, and digests
+    of all runs and of the text with each run cut down to one period."""
+    found = periodic_runs.collapse_runs(documents).withColumn("strongest", periodic_runs.strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.*", F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Conversations (conv_id, turn, role, text) formatted by the chat template, with digests of
     what is read back from the formatted text."""
