@@ -27,7 +27,7 @@ from assay_spark.plans.output import write_table
 from assay_spark.session import work_path
 
 ROUNDING = 1e-7  # radians by which bounds give way, far above the error of an angle
-PLACED = "part string, node long, copies long, vector array<double>, cell int, visits array<int>"
+PLACED = "part string, node long, copies long, vector {}, cell int, visits array<int>"
 LINKED = "u long, v long, links long"
 
 
@@ -91,7 +91,7 @@ def linked_vectors(
     vectors: DataFrame,
     min_cosine: float = 0.93,
     max_pivots: int = 64,
-    rows_to_a_pivot: int = 4096,
+    rows_to_a_pivot: int = 8192,
     block_rows: int = 2048,
     sample_rows: int = 4096,
 ) -> DataFrame:
@@ -107,12 +107,13 @@ def linked_vectors(
     """
     spark, folder = vectors.sparkSession, work_path(vectors.sparkSession, "metric_join")
     allowed = float(np.arccos(min_cosine))
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string").alias("part"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string").alias("part"), F.col("embedding").alias("vector"))
+    kind = rows.schema["vector"].dataType
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("vec_id").isNotNull() & F.col("part").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
     distinct = write_table(usable.groupBy("part", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), folder, "distinct")
     count, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    padded = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(width or 0) - F.size("vector")))
+    padded = F.concat("vector", F.array_repeat(F.lit(0).cast(kind.elementType), F.lit(width or 0) - F.size("vector")))
     sample = unit_vectors(distinct.select(padded.alias("vector")).limit(sample_rows).toPandas().vector)
     pivots = choose_pivots(sample, min(max_pivots, 1 + count // rows_to_a_pivot), allowed / 2)
 
@@ -122,7 +123,7 @@ def linked_vectors(
             frame["cell"], frame["visits"] = cells_to_visit(angles, allowed)
             yield frame
 
-    placed = write_table(distinct.select("part", "node", "copies", padded.alias("vector")).mapInPandas(place, PLACED), folder, "placed")
+    placed = write_table(distinct.select("part", "node", "copies", padded.alias("vector")).mapInPandas(place, PLACED.format(kind.simpleString())), folder, "placed")
     visitors = placed.select("part", "node", "copies", "vector", F.col("cell").alias("home"), F.explode("visits").alias("cell"))
     blocks = lambda df, name: df.groupBy("part", "cell").agg((1 + F.expr(f"count(*) div {block_rows}")).alias(name))
     sizes = blocks(placed, "homes").join(blocks(visitors, "guests"), ["part", "cell"])
