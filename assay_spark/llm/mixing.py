@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assay_spark.llm.row_keys import with_row_key
 from assay_spark.plans.output import write_table
 from assay_spark.session import work_path
 
@@ -122,21 +123,20 @@ def mix_sources(
 
 
 def words_taken(documents: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``documents`` with ``taken``, the words the mix takes of each, repeats counted."""
-    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    """``documents`` with ``taken``, the words the mix takes of each, repeats counted, and
+    ``first_slot``, where the document comes first (null if nothing is taken)."""
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return documents.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long"))
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+def mixed_documents(docs: DataFrame, row: Column | None = None, **options) -> DataFrame:
     """The rows of ``docs``, whole, once for every pass of the mix that takes at least half
-    of their words."""
-    spark = docs.sparkSession
-    row = "mix_row" + "_" * sum(c.lower().startswith("mix_row") for c in docs.columns)
-    docs = write_table(docs.withColumn(row, F.monotonically_increasing_id()), work_path(spark, "mixing"), "documents")
-    documents, pieces = mix_sources(docs, row=row, **options)
+    of their words.  ``row`` is as in :func:`~assay_spark.llm.line_quality.keep_documents`."""
+    docs, key = with_row_key(docs, row)
+    documents, pieces = mix_sources(docs, row=key, **options)
     copies = (
         pieces.groupBy("row", "pass").agg(F.sum("words").alias("words"))
         .join(documents.select("row", "size"), "row").where(2 * F.col("words") >= F.col("size"))
-        .select(F.col("row").alias(row))
+        .select(F.col("row").alias(key))
     )
-    return docs.join(copies, row).drop(row)
+    return docs.join(copies, key).drop(key)

@@ -25,7 +25,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How much the mix of sources takes of every document."""
     documents, pieces = mixing.mix_sources(read_table(spark, folder, "documents"))
-    return mixing.words_taken(documents, pieces).select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixing.words_taken(documents, pieces).select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,3 +62,13 @@ def test_mix_meets_its_targets(spark):
         assert abs(source.taken.sum() - source.target.iloc[0]) <= 1
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns and mixed.groupBy("doc_id", "text").count().agg({"count": "max"}).first()[0] <= 4
+
+
+def test_every_stretch_of_the_mix_holds_the_target_shares(spark):
+    docs = spark.createDataFrame([(i, "w " * 16, f"s{i % 3}") for i in range(1500)], "doc_id long, text string, source string")
+    documents, pieces = mixing.mix_sources(docs, share=1.0, block_words=16)
+    slots = pieces.join(documents, "row").select("slot", "source", "target").toPandas().sort_values("slot")
+    shares = slots.drop_duplicates("source").set_index("source").target / (1500 * 16)
+    for at in range(0, 1400, 100):
+        held = slots.source.iloc[at:at + 100].value_counts(normalize=True)
+        assert (held - shares).abs().max() <= 0.03

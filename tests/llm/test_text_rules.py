@@ -48,7 +48,16 @@ def test_frequent_lines_are_taken_out_of_kept_texts(spark):
     rows = [(i, f"{a}\n{notice}\n\n{b}\n {notice.upper()}\n", "a", i) for i, (a, b) in enumerate(parts)] + [(100, notice + "\n" + own(2), "a", 100), (101, notice, "b", 101)]
     kept = line_quality.keep_documents(spark.createDataFrame(rows, "doc_id long, text string, source string, row int"))
     assert kept.columns == ["doc_id", "text", "source", "row"]
-    assert {r.row: r.text for r in kept.collect()} == {i: f"{a}\n\n{b}\n" for i, (a, b) in enumerate(parts)} | {101: notice}
+    whole = {i: text for i, text, *_ in rows[:1]}  # the first text keeps what it shares
+    assert {r.row: r.text for r in kept.collect()} == {i: f"{a}\n\n{b}\n" for i, (a, b) in enumerate(parts)} | {101: notice} | whole
+
+
+def test_stub_pages_of_like_length_are_rejected(spark):
+    rng = np.random.default_rng(11)
+    own = lambda n: " ".join("w" + str(x) for x in rng.integers(0, 10**9, n))
+    notice = own(60)
+    docs = spark.createDataFrame([(i, f"{notice}\n{own(3 + i % 6)}", "a") for i in range(300)], "doc_id long, text string, source string")
+    assert [r.doc_id for r in line_quality.judge_documents(docs).where("kept").collect()] == [0]
 
 
 def test_rows_with_null_or_repeated_ids_are_judged_by_themselves(spark):
