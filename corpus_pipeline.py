@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assay_spark.llm import line_quality, mixing, packing, secret_tagger, simhash
 from assay_spark.llm.queries import tokenizer_json
+from assay_spark.llm.row_keys import file_position
 from assay_spark.plans.output import write_table
 from assay_spark.session import work_path
 from assay_spark.sources.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return line_quality.keep_documents(docs)
+    return line_quality.keep_documents(docs, row=file_position())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, row=file_position())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
