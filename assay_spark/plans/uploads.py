@@ -14,7 +14,8 @@ from assay_spark.plans.output import write_table
 from assay_spark.plans.reports import build_report_workbooks
 from assay_spark.plans.workbooks import run_workbook_validation
 from assay_spark.sources import workbook as wb
-from assay_spark.sources.xlsx import read_workbook_folder, save_files
+from assay_spark.sources.workbook_files import read_workbook_folder
+from assay_spark.sources.xlsx import save_files
 
 
 def plain_name(path: Column | str) -> Column:
@@ -22,9 +23,9 @@ def plain_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
-def decode_folder(spark: SparkSession, folder: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """All files of a folder (path, error) and the cells of those without an error."""
-    decoded = write_table(read_workbook_folder(spark, folder), out_dir, "decoded")
+def write_decoded(decoded: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All decoded files (path, error) and the cells of those without an error."""
+    decoded = write_table(decoded, out_dir, "decoded")
     files = decoded.where("sheet IS NULL").select("path", "error")
     cells = decoded.where("sheet IS NOT NULL").drop("error")
     return files, cells.join(files.where("error IS NOT NULL"), "path", "left_anti")
@@ -35,7 +36,7 @@ def decode_upload_folder(spark: SparkSession, folder: str, out_dir: str) -> dict
 
     A corrupt file, and one whose name is no study number, gives an issue with its path.
     """
-    files, cells = decode_folder(spark, folder, out_dir)
+    files, cells = write_decoded(read_workbook_folder(spark, folder), out_dir)
     study = F.regexp_extract(plain_name("path"), r"^([0-9]+)\.[^.]+$", 1).try_cast("long").alias("study_id")
     cells = cells.select(study, "sheet", "row_no", "col_no", "value").where("study_id IS NOT NULL")
     issues = files.select(
@@ -53,7 +54,12 @@ def validate_upload_folder(spark: SparkSession, folder: str, out_dir: str) -> Da
     the path as ``study_id``, ``unreadable_files`` with the reasons, and one
     report workbook per validated file under ``files``.
     """
-    files, cells = decode_folder(spark, folder, out_dir)
+    return validate_decoded(read_workbook_folder(spark, folder), out_dir)
+
+
+def validate_decoded(decoded: DataFrame, out_dir: str) -> DataFrame:
+    """The verdicts and tables of :func:`validate_upload_folder` for files already decoded."""
+    files, cells = write_decoded(decoded, out_dir)
     write_table(files.where("error IS NOT NULL"), out_dir, "unreadable_files")
     cells = write_table(cells.withColumnRenamed("path", "study_id"), out_dir, "cells")
     studies = files.select(F.col("path").alias("study_id"), F.lit("workbook").alias("source"), F.lit("matrix").alias("criteria_layout"))

@@ -21,14 +21,14 @@ import numbers
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import IO
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -185,24 +185,22 @@ CELLS_A_BATCH = 20_000
 _BATCH_SCHEMA = pa.schema([("path", pa.string()), ("sheet", pa.string()), ("row_no", pa.int64()), ("col_no", pa.int32()), ("value", pa.string()), ("error", pa.string())])
 
 
-def _file_rows(path: str, content: bytes) -> Iterator[tuple]:
+def _file_rows(path: str, read: Callable[[], bytes]) -> Iterator[tuple]:
     error = None
     try:
-        for cell in decode_workbook(content):
+        for cell in decode_workbook(read()):
             yield (path, *cell, None)
     except Exception as exc:  # a corrupt upload must not stop the job
         error = f"{type(exc).__name__}: {exc}"
     yield path, None, None, None, None, error
 
 
-def decode_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``mapInArrow`` body: each file's cells, then one row without a sheet that closes the
-    file and holds its error, if any.  Cells leave in batches, never as a whole file."""
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            rows = _file_rows(path.as_py(), content.as_py())
-            while some := list(itertools.islice(rows, CELLS_A_BATCH)):
-                yield pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*some), _BATCH_SCHEMA)], schema=_BATCH_SCHEMA)
+def decoded_batches(path: str, read: Callable[[], bytes]) -> Iterator[pa.RecordBatch]:
+    """A file's cells, then one row without a sheet that closes the file and holds its error,
+    if any.  Cells leave in batches, never as a whole file."""
+    rows = _file_rows(path, read)
+    while some := list(itertools.islice(rows, CELLS_A_BATCH)):
+        yield pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*some), _BATCH_SCHEMA)], schema=_BATCH_SCHEMA)
 
 
 # --- encoding -----------------------------------------------------------------
@@ -299,29 +297,17 @@ def encode_workbook(sheets: list[tuple[str, Iterable[tuple[int, int, object]]]])
     return buf.getvalue()
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode every ``.xlsx`` file of a folder, whatever its name, as :func:`decode_files` does.
-
-    Files are read whole with the ``binaryFile`` source and decoded on the
-    executors; only Arrow batches of cells come back to the JVM.  Spark skips
-    files whose names begin with a dot or an underscore.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.[xX][lL][sS][xX]")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "content")
-    )
-    return files.mapInArrow(decode_files, CELL_SCHEMA)
+def open_storage(folder: str) -> tuple[FileSystem, str]:
+    """The storage that holds a folder, on any that Arrow knows by its address, and the folder's path there."""
+    return FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if re.match("file:/[^/]", folder) else folder)
 
 
 def save_files(files: DataFrame, folder: str) -> None:
-    """Write each row's ``content`` as the file ``file_name`` of a folder on any storage that
-    Arrow knows by its address.  A task that runs again writes the same files."""
+    """Write each row's ``content`` as the file ``file_name`` of a folder.  A task that runs again
+    writes the same files."""
 
     def save(rows: Iterable[Row]) -> None:
-        storage, root = FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if re.match("file:/[^/]", folder) else folder)
+        storage, root = open_storage(folder)
         storage.create_dir(root)
         for row in rows:
             with storage.open_output_stream(posixpath.join(root, row.file_name)) as out:

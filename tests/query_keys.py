@@ -30,4 +30,5 @@ KEYS = {
     "report_bundle": ["study_id", "table_name"], "approx_recovery_box_stats": G, "report_workbooks": ["study_id"],
     "validated_ranges": [*G[:2], "from_level"], "intermediate_precision": G, "validate_wide_table": G,
     "interlab_comparison": ["method_code", *G[1:], "lab_code"], "validate_xlsx_folder": ["file_name", *G[1:]],
+    "validate_xlsx_stream": ["file_name", *G[1:]],
 }

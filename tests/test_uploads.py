@@ -12,6 +12,7 @@ import pytest
 
 from assay_spark.plans import uploads, workbooks
 from assay_spark.sources.xlsx import date_text, decode_workbook, encode_workbook
+from assay_spark.streaming import uploads as upload_stream
 from fixtures import golden_cells, studies_frame, study
 from test_golden import EXPECTED_EVALUATION
 
@@ -38,22 +39,37 @@ def test_every_file_is_reported(spark, tmp_path):
     book = golden_book(spark)
     plain = encode_workbook([("S", [(1, 1, "a"), (1, 2, "b"), (2, 1, dt.date(2024, 1, 31))])])
     assert list(decode_workbook(without_references(plain))) == [("S", 1, 1, "a"), ("S", 1, 2, "b"), ("S", 2, 1, "2024-01-31")]
-    for name, content in {"Lab A 100% (final).xlsx": book, "7.XLSX": book, "broken.xlsx": b"\0", "cut.xlsx": book[:900], "plain.xlsx": without_references(plain)}.items():
-        (tmp_path / "in").mkdir(exist_ok=True)
+    for name, content in {"Lab A 100% (final).xlsx": book, "7.XLSX": book, "broken.xlsx": b"\0", "cut.xlsx": book[:900], "plain.xlsx": without_references(plain),
+                          "_draft.xlsx": book, "sub/.x.xlsx": book, "notes.txt": b"no workbook"}.items():
+        (tmp_path / "in" / "sub").mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_bytes(content)
     rows = uploads.validate_upload_folder(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
-    for name in ("Lab A 100% (final).xlsx", "7.XLSX"):
+    for name in ("Lab A 100% (final).xlsx", "7.XLSX", "_draft.xlsx", ".x.xlsx"):
         assert sorted(tuple(r)[1:] for r in rows if r.file_name == name) == EXPECTED_EVALUATION
-    assert len(rows) == 2 * len(EXPECTED_EVALUATION)
+    assert len(rows) == 4 * len(EXPECTED_EVALUATION)
     table = lambda name: spark.read.parquet(str(tmp_path / "out" / name))
     errors = {(r.study_id.rsplit("/", 1)[-1], r.code) for r in table("issues").where("severity = 'error'").collect()}
     assert errors == {("broken.xlsx", "unreadable_workbook"), ("cut.xlsx", "unreadable_workbook"), ("plain.xlsx", "data_sheet_missing")}
     assert {r[0] for r in table("measurements").select("analysis_date").distinct().collect()} == {f"2024-01-0{d}" for d in range(2, 6)}
-    assert len(list((tmp_path / "out" / "files").glob("*.[xX]*"))) == 2
+    assert len(list((tmp_path / "out" / "files").glob("*.[xX]*"))) == 4
 
     out = uploads.decode_upload_folder(spark, str(tmp_path / "in"), str(tmp_path / "decoded"))
     assert {r[0] for r in out["cells"].select("study_id").distinct().collect()} == {7}
-    assert sorted(r.code for r in out["issues"].collect()) == ["unknown_study"] * 2 + ["unreadable_workbook"] * 2
+    assert sorted(r.code for r in out["issues"].collect()) == ["unknown_study"] * 4 + ["unreadable_workbook"] * 2
+
+
+def test_stream_takes_every_file_once(spark, tmp_path):
+    book, folder = golden_book(spark), tmp_path / "in"
+    run = lambda: upload_stream.start_upload_stream(spark, str(folder), str(tmp_path / "out"), str(tmp_path / "state")).awaitTermination()
+    for names in (["_a.xlsx", "b.xlsx"], [], ["sub/.c.XLSX", "cut.xlsx"]):  # a start without new files changes nothing
+        for name in names:
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_bytes(book[:900] if name == "cut.xlsx" else book)
+        run()
+    rows = upload_stream.read_verdicts(spark, str(tmp_path / "out")).collect()
+    assert sorted(tuple(r) for r in rows) == sorted((name, *row) for name in ("_a.xlsx", "b.xlsx", ".c.XLSX") for row in EXPECTED_EVALUATION)
+    issues = upload_stream.read_table(spark, str(tmp_path / "out"), "issues").where("severity = 'error'")
+    assert [(r.study_id.rsplit("/", 1)[-1], r.code) for r in issues.collect()] == [("cut.xlsx", "unreadable_workbook")]
 
 
 def test_report_workbooks_are_written(spark, tmp_path):
