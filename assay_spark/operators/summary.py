@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assay_spark.functions import formatting
@@ -62,6 +62,7 @@ def with_metrics(stats: DataFrame) -> DataFrame:
         .withColumn("uexp", expanded_uncertainty("sd", "mean", "level"))
         .withColumn("uexp_pct", relative_uncertainty_pct("uexp", "level"))
         .withColumn("sd", finite_or_null("sd"))  # its squares can overflow
+        .withColumn("mean", finite_or_null("mean"))  # and so can the sum
     )
 
 
@@ -71,6 +72,28 @@ def level_summary(valid: DataFrame, extra_keys: Iterable[str] = ()) -> DataFrame
     return with_metrics(summary_stats(valid, extra)).select(*KEYS, *extra, *SUMMARY_COLUMNS)
 
 
+def merged_summary(partial: DataFrame) -> DataFrame:
+    """The level summary from statistics of parts of each group, as :func:`summary_stats` gives them.
+
+    Squares are merged about the parts' means, so no precision is lost however large the
+    means are.  A group's parts meet in one row; they are few, as each stands for many results.
+    """
+    squares = F.coalesce(F.col("sd") * F.col("sd") * (F.col("n") - 1), F.lit(0.0)).alias("squares")
+    parts = F.array_sort(F.collect_list(F.struct("mean", squares, F.col("n").cast("double").alias("n"))))
+
+    def add(a: Column, b: Column) -> Column:
+        n, apart = a["n"] + b["n"], b["mean"] - a["mean"]
+        return F.struct(
+            (a["mean"] + apart * b["n"] / n).alias("mean"),
+            (a["squares"] + b["squares"] + apart * apart * a["n"] * b["n"] / n).alias("squares"), n.alias("n"))
+
+    grouped = partial.groupBy(*KEYS).agg(parts.alias("parts"), F.min("min").alias("min"), F.max("max").alias("max"), F.sum("n").alias("n"))
+    whole = grouped.withColumn("whole", F.reduce(F.slice("parts", 2, F.size("parts")), F.get("parts", F.lit(0)), add))
+    sd = F.when(F.col("n") > 1, F.sqrt(F.col("whole.squares") / (F.col("n") - 1)))
+    stats = whole.select(*KEYS, F.col("whole.mean").alias("mean"), sd.alias("sd"), "min", "max", "n")
+    return with_metrics(stats).select(*KEYS, *SUMMARY_COLUMNS)
+
+
 def extra_key(group_by: str | None) -> list[str]:
     """Translate a ``group_by`` choice (none, analyst, sample_type) to extra keys."""
     if group_by not in GROUP_BY_CHOICES:

@@ -1,12 +1,8 @@
-"""Incremental maintenance of the current-results table and of study reports.
+"""Incremental maintenance of study reports.
 
-Both are merges that do not depend on arrival grouping: the current-results
-table keeps the latest ``loaded_at`` per ``result_id`` (so merging a batch
-twice, or batches in any grouping, gives the same table), and a study's
-report rows depend only on that study's current results (so recomputing
-the studies that received rows and keeping the others is exact).
-Every new version is written under its own batch folder, see
-:mod:`assay_spark.streaming.store`.
+A study's report rows depend only on that study's current results, so recomputing the
+studies that received rows and keeping the others is exact.  Every new version is
+written under its own batch folder, see :mod:`assay_spark.streaming.store`.
 """
 
 from __future__ import annotations
@@ -20,19 +16,6 @@ from assay_spark.streaming import store
 KEYS = ["study_id", "compound", "level"]
 
 
-def merge_current_results(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Target and batch merged: one row per result_id, the latest loaded_at, all columns."""
-    rows = batch if target is None else target.unionByName(batch)
-    return results.current_results(rows).select(*batch.columns)
-
-
-def upsert_batch(spark: SparkSession, table_dir: str, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Merge one load into the current-results table, writing the next version."""
-    previous = store.read_latest(spark, table_dir, before=batch_id)
-    store.write_batch(merge_current_results(previous, batch), table_dir, batch_id)
-    return store.read_latest(spark, table_dir)
-
-
 def study_reports(lims_results: DataFrame, acceptance_limits: DataFrame, only_studies: DataFrame | None = None) -> DataFrame:
     """Validation report rows, optionally for a subset of studies only.
 

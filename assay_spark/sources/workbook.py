@@ -320,22 +320,21 @@ def ingest_global_criteria(cells: DataFrame, studies: DataFrame) -> DataFrame:
 
 def body_checks(cells: DataFrame, outlines: DataFrame) -> DataFrame:
     """Per study whether a body row has a numeric level (``level_ok``), whether one also has
-    a numeric measurement (``data_ok``), and whether a criterion read without a header has
-    a limit that is text (``limit_bad``)."""
+    a numeric measurement (``data_ok``), and whether a limit read without a header is text
+    (``limit_bad``)."""
     in_data = F.col("sheet") == DATA_SHEET
-    read = cells.where((in_data & (F.col("row_no") > 1)) | ((F.col("sheet") == CRITERIA_SHEET) & F.col("col_no").isin(1, 2)))
+    read = cells.where((in_data & (F.col("row_no") > 1)) | ((F.col("sheet") == CRITERIA_SHEET) & (F.col("col_no") == 2)))
     read = read.select("study_id", "sheet", "row_no", "col_no", (trim_ws("value") != "").alias("filled"), number("value").isNotNull().alias("numeric"))
     columns = outlines.select("study_id", "c_level", F.col("compounds.col_no").alias("measured"))
     rows = read.join(columns, "study_id").groupBy("study_id", "sheet", "row_no").agg(
         F.bool_or(in_data & F.col("numeric") & (F.col("col_no") == F.col("c_level"))).alias("level"),
         F.bool_or(in_data & F.col("numeric") & F.array_contains("measured", F.col("col_no"))).alias("measurement"),
-        F.bool_or(~in_data & F.col("filled") & (F.col("col_no") == 1)).alias("criterion"),
         F.bool_or(~in_data & F.col("filled") & ~F.col("numeric") & (F.col("col_no") == 2)).alias("text_limit"),
     )
     return rows.groupBy("study_id").agg(
         F.bool_or("level").alias("level_ok"),
         F.bool_or(F.col("level") & F.col("measurement")).alias("data_ok"),
-        F.bool_or(F.col("criterion") & F.col("text_limit")).alias("limit_bad"),
+        F.bool_or("text_limit").alias("limit_bad"),
     )
 
 

@@ -1,24 +1,61 @@
-"""The table of current results keeps one row per result through replays and restarts."""
+"""The stored current results: one row per result, summaries that follow late corrections,
+and loads that leave other ranges alone.  All loads are made up for the tests."""
 
 import datetime as dt
+import os
 
-from assay_spark.streaming import results
+import pytest
+
+from assay_spark.operators import results, summary
+from assay_spark.streaming.current_table import CurrentResults
 from fixtures import T0, lims_frame
 
 
 def load(spark, *versions):
-    """Made-up versions (result_id, text, day loaded)."""
+    """Versions (result_id, text, day loaded)."""
     return lims_frame(spark, [(rid, 1, rid, "s", "2024-01-01", "a", "tap", "ug/L", "10", None, "X", 1, text, T0 + dt.timedelta(days=day)) for rid, text, day in versions])
 
 
+def files(folder):
+    return {os.path.join(at, name) for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
+
+
 def test_one_row_per_result(spark, tmp_path):
-    stored, table = str(tmp_path / "stored"), str(tmp_path / "table")
-    publish = lambda: sorted((r.result_id, r.result_text) for r in results.publish_current_results(spark, stored, table).collect())
-    assert results.publish_current_results(spark, stored, table) is None
-    results.merge_results_batch(load(spark, (1, "9", 0), (1, "9", 0), (2, "12", 5)), 0, stored)
-    assert publish() == [(1, "9"), (2, "12")]
+    folder = str(tmp_path / "table")
+    rows = lambda: sorted((r.result_id, r.result_text) for r in CurrentResults(spark, folder).results().collect())
+    table = CurrentResults(spark, folder, ids_to_a_range=2)
+    assert table.results() is None and table.level_summary() is None
+    table.merge(load(spark, (1, "9", 0), (1, "9", 0), (2, "12", 5)), 0)
+    assert rows() == [(1, "9"), (2, "12")]
     late = load(spark, (1, "ND", 3), (2, "99", 1), (3, "7", 1))  # 2 was corrected before its first value came
-    results.merge_results_batch(late, 1, stored)
-    results.merge_results_batch(late, 1, stored)  # replayed after a restart
-    assert publish() == [(1, "ND"), (2, "12"), (3, "7")]
-    assert publish() == [(1, "ND"), (2, "12"), (3, "7")]
+    CurrentResults(spark, folder).merge(late, 1)
+    CurrentResults(spark, folder).merge(late, 1)  # run again after a restart
+    assert rows() == [(1, "ND"), (2, "12"), (3, "7")]
+    CurrentResults(spark, folder).merge(late.limit(0), 2)
+    assert rows() == [(1, "ND"), (2, "12"), (3, "7")]
+
+
+def test_a_load_rewrites_only_the_ranges_it_touches(spark, tmp_path):
+    table = CurrentResults(spark, str(tmp_path), ids_to_a_range=10)
+    table.merge(load(spark, *((i, str(i), 0) for i in range(50))), 0)
+    before = files(tmp_path / "results")
+    for number in (1, 2, 3):
+        table.merge(load(spark, (7, str(100 + number), number)), number)
+    after = files(tmp_path / "results")
+    assert len(before) == 5 and len(before & after) == 4  # the range of result 7 was replaced
+    assert {f.split("/")[-3] for f in after - before} == {"batch=000000000002", "batch=000000000003"}  # one older version stays
+    assert {r.result_id: r.result_text for r in table.results().collect()} == {i: str(103 if i == 7 else i) for i in range(50)}
+
+
+def test_summary_follows_corrections(spark, tmp_path):
+    """A value far too large is corrected: nothing of it is left in mean or SD."""
+    table, loads = CurrentResults(spark, str(tmp_path), ids_to_a_range=3), []
+    for number, rows in enumerate([[(i, f"{1e6 + i / 1000}", 0) for i in range(20)], [(4, "1e15", 1), (30, "5", 1)], [(4, "1000000.004", 2), (30, "ND", 2)]]):
+        loads.append(load(spark, *rows))
+        table.merge(loads[-1], number)
+        everything = loads[0]
+        for other in loads[1:]:
+            everything = everything.unionByName(other)
+        got, want = table.level_summary().first(), summary.level_summary(results.valid_measurements(everything, ())).first()
+        assert got[:2] == want[:2] and got[2:] == pytest.approx(want[2:], rel=1e-9)
+    assert got.n == 20 and got.sd == pytest.approx(0.005916, rel=1e-3)
