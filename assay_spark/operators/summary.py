@@ -42,6 +42,10 @@ def summary_stats(valid: DataFrame, extra_keys: Iterable[str] = (), keep_positio
     df = valid
     for k in extra:
         df = df.where(F.col(k).isNotNull())
+    return df.groupBy(*KEYS, *extra).agg(*_statistics(keep_position))
+
+
+def _statistics(keep_position: bool = False) -> list[Column]:
     aggs = [
         F.avg("measurement").alias("mean"),
         F.stddev_samp("measurement").alias("sd"),
@@ -51,7 +55,7 @@ def summary_stats(valid: DataFrame, extra_keys: Iterable[str] = (), keep_positio
     ]
     if keep_position:
         aggs.append(F.min("compound_pos").alias("compound_pos"))
-    return df.groupBy(*KEYS, *extra).agg(*aggs)
+    return aggs
 
 
 def with_metrics(stats: DataFrame) -> DataFrame:
@@ -172,15 +176,33 @@ def uncertainty_report(summary_with_group: DataFrame) -> DataFrame:
     return summary_with_group.select(*KEYS, "group_value", "uexp", "uexp_pct")
 
 
-def analyst_precision(by_analyst: DataFrame, pooled: DataFrame) -> DataFrame:
+def summaries_at_once(valid: DataFrame, extra_keys: Iterable[str]) -> DataFrame:
+    """The level summary, and that split by each of ``extra_keys``, from one pass over the results.
+
+    ``group_by`` names the extra key of a row (``none`` without one), ``group_value`` its value.
+    Rows whose extra key is null are dropped, as in :func:`level_summary`.
+    """
+    extra = list(extra_keys)
+    grouped = valid.groupingSets([KEYS, *([*KEYS, k] for k in extra)], *KEYS, *extra).agg(
+        *_statistics(), *(F.grouping(k).alias(f"without_{k}") for k in extra))
+    chosen = lambda value: F.coalesce(*(F.when(F.col(f"without_{k}") == 0, value(k)) for k in extra))
+    named = grouped.withColumn("group_by", F.coalesce(chosen(F.lit), F.lit("none"))).withColumn("group_value", chosen(F.col))
+    kept = named.where("group_by = 'none' OR group_value IS NOT NULL")
+    return with_metrics(kept).select(*KEYS, "group_by", "group_value", *SUMMARY_COLUMNS)
+
+
+def analyst_precision(valid: DataFrame) -> DataFrame:
     """Each analyst's %RSD beside that of all analysts, and whether it is larger in size.
 
-    Differences within a billionth of the larger, or a millionth, are rounding.
+    Both come from one pass over the results.  Differences within a billionth of the
+    larger, or a millionth, are rounding.
     """
-    pooled = pooled.select(*KEYS, F.col("n").alias("pooled_n"), F.col("rsd_pct").alias("pooled_rsd_pct"))
+    both = summaries_at_once(valid, ["analyst"])
+    group = Window.partitionBy(*KEYS)
+    pooled = lambda name: F.max(F.when(F.col("group_by") == "none", F.col(name))).over(group).alias(f"pooled_{name}")
     own, all_ = F.abs("analyst_rsd_pct"), F.abs("pooled_rsd_pct")
-    rows = by_analyst.select(*KEYS, "analyst", "n", F.col("rsd_pct").alias("analyst_rsd_pct")).join(pooled, KEYS)
-    return rows.withColumn("less_precise", (own - all_ >= 1e-6) & (own - all_ >= 1e-9 * own))
+    rows = both.select(*KEYS, "group_by", F.col("group_value").alias("analyst"), "n", F.col("rsd_pct").alias("analyst_rsd_pct"), pooled("n"), pooled("rsd_pct"))
+    return rows.where("group_by = 'analyst'").drop("group_by").withColumn("less_precise", (own - all_ >= 1e-6) & (own - all_ >= 1e-9 * own))
 
 
 def level_linearity(summary: DataFrame) -> DataFrame:

@@ -101,9 +101,14 @@ def summary_by_sample(spark: SparkSession, folder: str) -> DataFrame:
     return lims_summary(spark, folder, "sample_type")
 
 
+def summary_by_every_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The level summary of all results, by analyst and by sample matrix, in one table and one pass."""
+    return summary.summaries_at_once(lims_valid(spark, folder, ("analyst", "sample_type")), ["analyst", "sample_type"])
+
+
 def analyst_precision_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Each analyst's %RSD beside the pooled one, to spot less precise replicates."""
-    return summary.analyst_precision(lims_summary(spark, folder, "analyst"), lims_summary(spark, folder))
+    return summary.analyst_precision(lims_valid(spark, folder, ("analyst",)))
 
 
 def level_linearity_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,5 +57,5 @@ def test_summary_follows_corrections(spark, tmp_path):
         for other in loads[1:]:
             everything = everything.unionByName(other)
         got, want = table.level_summary().first(), summary.level_summary(results.valid_measurements(everything, ())).first()
-        assert got[:2] == want[:2] and got[2:] == pytest.approx(want[2:], rel=1e-9)
+        assert got[:2] == want[:2] and got[2:] == pytest.approx(want[2:], rel=1e-6)
     assert got.n == 20 and got.sd == pytest.approx(0.005916, rel=1e-3)

@@ -21,9 +21,16 @@ def test_validation_report_plan(spark, data_dir):
     assert "notes" not in scans[0] and "sample_index" not in scans[0]
 
 
-def test_summary_partial_aggregation(spark, data_dir):
+def test_summary_aggregates_before_its_shuffle(spark, data_dir):
+    """Below the exchange of groups only partial statistics are left, not single results."""
     plan = _plan(lims.summary_by_level(spark, os.path.join(data_dir, "sf0.001")))
-    assert "partial_avg" in plan or "partial_" in plan
+    groups = plan.index("hashpartitioning(study_id")
+    assert "partial_avg(measurement" in plan[groups:] and "partial_avg(measurement" not in plan[:groups]
+
+
+def test_analyst_comparison_reads_the_results_once(spark, data_dir):
+    plan = _plan(lims.analyst_precision_comparison(spark, os.path.join(data_dir, "sf0.001")))
+    assert sum("FileScan parquet" in line for line in plan.splitlines()) == 1
 
 
 def test_issues_read_the_cells_twice(spark, data_dir):

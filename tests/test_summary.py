@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from assay_spark.operators import audits, results, summary
 from fixtures import T0, lims_frame
@@ -19,12 +20,14 @@ def test_overflow_is_counted_and_never_shown(spark):
     assert summary.guarded_ratios(summary.summary_stats(rows)).first().n_guarded == 2
     row = summary.level_summary(rows).first()
     assert row.sd is None and row.rsd_pct is None and row.uexp is None
+    huge = summary.formatted_summary(summary.level_summary(valid(spark, [(10.0, "a", 1e308), (10.0, "a", 1.2e308)]))).first()
+    assert huge["mean"] is None and huge.n == 2
     assert "nan" not in str(summary.formatted_summary(summary.level_summary(rows)).first()).lower()
 
 
 def test_analyst_precision(spark):
     rows = valid(spark, [(10.0, "a", 9.0), (10.0, "a", 11.0), (10.0, "b", 10.0), (10.0, "b", 10.0), (10.0, None, 10.0), (20.0, "a", 5.0), (20.0, "a", 7.0), (30.0, "a", 1.0)])
-    got = {(r.level, r.analyst): r for r in summary.analyst_precision(summary.level_summary(rows, ["analyst"]), summary.level_summary(rows)).collect()}
+    got = {(r.level, r.analyst): r for r in summary.analyst_precision(rows).collect()}
     assert {k: (r.n, r.pooled_n, r.less_precise) for k, r in got.items()} == {
         (10.0, "a"): (2, 5, True), (10.0, "b"): (2, 5, False), (20.0, "a"): (2, 2, False), (30.0, "a"): (1, 1, None)}
     assert got[10.0, "a"].analyst_rsd_pct == pytest.approx(100 * 2**0.5 / 10)
@@ -48,3 +51,13 @@ def test_latest_load_wins(spark):
     assert [(r.level, r.n, r.mean) for r in rows] == [(10.0, 2, 11.0)]
     audit = audits.repeated_results_audit(loads(spark)).first()
     assert (audit.n_rows, audit.n_results, audit.n_exact_repeats, audit.n_corrected) == (7, 3, 1, 3)
+
+
+def test_all_summaries_in_one_pass(spark):
+    """Equal to one summary each, null keys dropped; the results are read once."""
+    rows = valid(spark, [(level, analyst, float(m)) for level in (0.0, 10.0) for m, analyst in enumerate(["a", "a", "b", None])])
+    rows = rows.withColumn("sample_type", F.when(F.col("measurement") > 0, "tap"))
+    got = summary.summaries_at_once(rows, ["analyst", "sample_type"])
+    for key in ("none", "analyst", "sample_type"):
+        want = summary.grouped_summary(rows, key)
+        assert sorted(map(str, got.where(F.col("group_by") == key).drop("group_by").collect())) == sorted(map(str, want.collect()))
