@@ -74,3 +74,22 @@ def interlab_comparison(points: DataFrame, studies: DataFrame) -> DataFrame:
     return compared.where("n_labs > 1").select(
         *method_level, "lab_code", "n_studies", "n", finite_or_null("own").alias("lab_recovery_pct"), "n_labs",
         finite_or_null("all").alias("all_labs_recovery_pct"), finite_or_null(F.col("own") - F.col("all")).alias("deviation_pct"))
+
+
+def detection_limits(current: DataFrame) -> DataFrame:
+    """Detection (3 SD) and quantification (10 SD) limits of each study's compounds from its blanks.
+
+    ``current`` holds parsed current results.  Blanks are those at level 0; text such as ND
+    counts as not numeric, never as zero.  Also counts the evaluated levels below what the
+    method can quantify.  Results are reduced to one row per level before levels meet.
+    """
+    levels = current.where("level IS NOT NULL").groupBy("study_id", "compound", "level").agg(
+        F.count("measurement").alias("n"), F.count_if(F.col("measurement").isNull()).alias("n_text"), F.stddev_samp("measurement").alias("sd"))
+    blank, evaluated = F.col("level") == 0, (F.col("level") > 0) & (F.col("n") > 0)
+    found = levels.groupBy("study_id", "compound").agg(
+        F.max(F.when(blank, F.struct("n", "n_text", finite_or_null("sd").alias("sd")))).alias("blank"), F.collect_list(F.when(evaluated, F.col("level"))).alias("levels"))
+    loq = finite_or_null(10 * F.col("blank.sd"))
+    return found.where("blank IS NOT NULL").select(
+        "study_id", "compound", F.col("blank.n").alias("n_blanks"), F.col("blank.n_text").alias("n_not_numeric"), F.col("blank.sd").alias("blank_sd"),
+        finite_or_null(3 * F.col("blank.sd")).alias("lod"), loq.alias("loq"),
+        F.when(loq.isNotNull(), F.size(F.filter("levels", lambda level: level < loq))).cast("long").alias("n_levels_below_loq"))

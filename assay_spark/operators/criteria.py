@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assay_spark.functions.checks import CHECKS, KNOWN_CRITERIA
-from assay_spark.functions.text import number, trim_ws
+from assay_spark.functions.checks import CHECKS, FAIL, KNOWN_CRITERIA, PASS, verdict
+from assay_spark.functions.text import WHITE_SPACE_CHARS, number, trim_ws
 
 KEYS = ["study_id", "compound", "level"]
 LIMIT_COLUMNS = [c[2] for c in CHECKS]
@@ -166,3 +166,36 @@ def criteria_without_data(resolved: DataFrame, summary: DataFrame) -> DataFrame:
         "limit_value",
         F.when(F.col("_has"), "level_not_in_results").otherwise("compound_not_in_results").alias("reason"),
     )
+
+
+def loose_name(name: Column | str) -> Column:
+    """A name in lower case without any white space; names alike in this form differ in spelling only."""
+    return F.lower(F.translate(name, WHITE_SPACE_CHARS, ""))
+
+
+def misspelt_limits(resolved: DataFrame, report: DataFrame) -> DataFrame:
+    """Limits that apply to nothing but for their spelling, and the verdict each would give.
+
+    ``report`` holds every summary row with its metrics and ``overall_status``.  A limit's
+    compound is taken as it stands if it has a summary row at the limit's level, else as the
+    one compound alike that has.  A limit given under the intended spelling stands, even an
+    erased one.  Nothing is applied, as ``Co`` and ``CO`` may be two compounds.
+    """
+    known = F.coalesce(*(F.when(loose_name("criterion") == loose_name(F.lit(c)), F.lit(c)) for c in KNOWN_CRITERIA))
+    limits = resolved.where("limit_value IS NOT NULL").select(*KEYS, "criterion", "limit_value", known.alias("intended_criterion"), loose_name("compound").alias("loose"))
+    limits = limits.where("intended_criterion IS NOT NULL")
+    measured = report.select(*KEYS, loose_name("compound").alias("loose"))
+    alike = measured.groupBy("study_id", "level", "loose").agg(F.count("*").alias("n_alike"), F.min("compound").alias("only"))
+    named = limits.join(alike, ["study_id", "level", "loose"]).join(measured.select(*KEYS, F.lit(True).alias("exact")), KEYS, "left")
+    intended = F.when(F.col("exact"), F.col("compound")).when(F.col("n_alike") == 1, F.col("only"))
+    named = named.withColumn("intended_compound", intended).where(
+        F.col("intended_compound").isNotNull() & ((F.col("intended_compound") != F.col("compound")) | (F.col("intended_criterion") != F.col("criterion"))))
+    as_intended = ["study_id", "intended_compound", "level", "intended_criterion"]
+    standing = resolved.select("study_id", F.col("compound").alias("intended_compound"), "level", F.col("criterion").alias("intended_criterion"))
+    judged = report.select("study_id", F.col("compound").alias("intended_compound"), "level", F.col("overall_status").alias("current_status"), *dict.fromkeys(c[1] for c in CHECKS))
+    rows = named.join(standing, as_intended, "left_anti").join(judged, as_intended[:3])
+    of_criterion = lambda value: F.coalesce(*(F.when(F.col("intended_criterion") == c[0], value(c)) for c in CHECKS))
+    found = of_criterion(lambda c: verdict(c[1], "limit_value", c[4]))
+    return rows.select(
+        *KEYS, "criterion", "limit_value", "intended_compound", "intended_criterion", of_criterion(lambda c: F.col(c[1])).alias("metric"),
+        found.alias("verdict"), "current_status", ((found == FAIL) & (F.col("current_status") == PASS)).alias("hidden_failure"))

@@ -218,6 +218,12 @@ def criteria_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return criteria.criteria_conflicts(tables.acceptance_limits(spark, folder))
 
 
+def misspelt_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """Limits ignored only for their spelling, to uncover passes that were never checked."""
+    rep = write_table(lims_report_from_summary(spark, folder, lims_summary(spark, folder)), work_path(spark, "misspelt_limits"), "report")
+    return criteria.misspelt_limits(criteria.resolve_criteria(tables.acceptance_limits(spark, folder)), rep)
+
+
 # --- distributions --------------------------------------------------------------
 
 
@@ -273,6 +279,11 @@ def validated_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return conclusions.validated_ranges(validation_report(spark, folder))
 
 
+def detection_limits(spark: SparkSession, folder: str) -> DataFrame:
+    """What each compound's method can detect and quantify, judged by its blanks."""
+    return conclusions.detection_limits(results.parsed_current_results(tables.lims_results(spark, folder)))
+
+
 # --- audits and rollups ---------------------------------------------------------
 
 
