@@ -8,7 +8,7 @@ KEYS = {
     "summary_by_analyst": [*G, "analyst"], "summary_by_sample": [*G, "sample_type"], "rsd_pct": G,
     "mean_recovery_pct": G, "relative_uncertainty_pct": G, "expanded_uncertainty": G, "infinity_to_null": G,
     "limit_change_impact": [*G, "check_name"], "misspelt_limits": [*G, "criterion"], "detection_limits": G[:2],
-    "summary_by_every_key": [*G, "group_by", "group_value"], "uncertainty_report": [*G, "group_value"], "ordered_summary": G, "formatted_summary": G,
+    "streaming_box_stats": G, "summary_by_every_key": [*G, "group_by", "group_value"], "uncertainty_report": [*G, "group_value"], "ordered_summary": G, "formatted_summary": G,
     "resolve_criteria": [*G, "criterion"], "join_criteria_matrix": G, "join_global_criteria": G,
     "check_rsd": G, "check_recovery_max": G, "check_recovery_min": G, "check_uncertainty": G, "overall_status": G,
     "validation_report": G, "incremental_study_reports": G, "streaming_validation_report": G,

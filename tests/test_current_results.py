@@ -3,12 +3,14 @@ and loads that leave other ranges alone.  All loads are made up for the tests.""
 
 import datetime as dt
 import os
+import random
 
 import pytest
 
 from assay_spark.operators import results, summary
 from assay_spark.streaming.current_table import CurrentResults
 from fixtures import T0, lims_frame
+from test_distribution import check_rank_bound
 
 
 def load(spark, *versions):
@@ -59,3 +61,13 @@ def test_summary_follows_corrections(spark, tmp_path):
         got, want = table.level_summary().first(), summary.level_summary(results.valid_measurements(everything, ())).first()
         assert got[:2] == want[:2] and got[2:] == pytest.approx(want[2:], rel=1e-6)
     assert got.n == 20 and got.sd == pytest.approx(0.005916, rel=1e-3)
+
+
+def test_box_stats_from_stored_sketches(spark, tmp_path):
+    """Ranges of other spread than their group (the fences cross them), a correction, and a small group."""
+    rnd, values, table = random.Random(5), {}, CurrentResults(spark, str(tmp_path), ids_to_a_range=1000)
+    for number, spread in enumerate([1, 1, 30, 0]):
+        new = {1000 * number + i: round(rnd.gauss(10, spread), 6) for i in range(900)} if spread else {5: 1000.0, 1007: -50.0, 9999: 10.0}
+        values |= new
+        table.merge(load(spark, *((i, str(v), number) for i, v in new.items())), number)
+        check_rank_bound(table.box_stats().collect(), {(1, "X"): [100 * (v / 10) for v in values.values()]})
