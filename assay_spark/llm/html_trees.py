@@ -34,7 +34,12 @@ BOILERPLATE_NAMES = {
     *(f"{name}{sign}{kind}" for name in ("ad", "ads", "cookie", "consent", "newsletter", "share", "social", "search", "login", "nav", "menu", "footer", "widget") for sign in "-_"
       for kind in ("area", "banner", "bar", "box", "button", "buttons", "form", "icons", "items", "links", "list", "notice", "popup", "signup", "slot", "widgets")),
     "site-header", "site_header", "comment-list", "comments-area", "comments-section", "comment-respond", "related-posts", "related-articles", "related-links"}
-# These, and elements that contain them, are boilerplate by no class name.
+# Names of readers' comments.  Blogs mark up each one as an article, too.
+ONE_COMMENT = {"comment", "comment-body", "comment_body"}
+COMMENTS = ONE_COMMENT | {"comments", "comment-list", "commentlist", "comments-area", "comments-section", "comment-respond"}
+BOILERPLATE_NAMES |= COMMENTS
+# These, and elements that contain them, are boilerplate by no class name.  Of articles that
+# holds for the outermost, and for none in comments.
 MAIN = {"html", "body", "main", "article"}
 
 
@@ -47,6 +52,8 @@ class Node:
     children: list[Node] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)
     holds_main: bool = False
+    in_article: bool = False
+    in_comments: bool = False
 
 
 def read_html(page: str) -> tuple[Node, list[tuple[str, tuple[Node, ...]]]]:
@@ -90,8 +97,12 @@ def read_html(page: str) -> tuple[Node, list[tuple[str, tuple[Node, ...]]]]:
             names = " ".join(a or b or c for a, b, c in CLASSES.findall(token[3]))
             label = f"{tag}.{names}" if names else tag
             node = Node(re.sub(r"\d+", "0", label))
-            opened.append((node, stack[-1][1], tag, names))
-            if tag in MAIN:
+            outer = stack[-1][1]
+            opened.append((node, outer, tag, names))
+            comment_names = ONE_COMMENT if tag == "article" else COMMENTS if tag not in MAIN else set()
+            node.in_comments = outer.in_comments or not comment_names.isdisjoint(names.lower().split())
+            node.in_article = outer.in_article or tag == "article"
+            if tag in MAIN and not node.in_comments and not outer.in_article:
                 node.holds_main = True
                 for _, around in reversed(stack):
                     if around.holds_main:
@@ -106,5 +117,6 @@ def read_html(page: str) -> tuple[Node, list[tuple[str, tuple[Node, ...]]]]:
     end_block()
     for node, around, tag, names in opened:
         named = bool(names) and not node.holds_main and not BOILERPLATE_NAMES.isdisjoint(names.lower().split())
-        node.boilerplate = around.boilerplate or tag in BOILERPLATE_TAGS or named
+        by_tag = tag in BOILERPLATE_TAGS and not (tag == "header" and around.in_article)  # an article's own header has its title
+        node.boilerplate = around.boilerplate or by_tag or named
     return root, blocks

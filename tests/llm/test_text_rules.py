@@ -151,6 +151,16 @@ def test_layout_names_do_not_hide_the_article():
         assert text(start + "<p>text</p><div class='box sidebar'>aside</div><div class=site-footer>end</div><nav>menu") == ["text"]
 
 
+def test_comments_marked_up_as_articles_are_left_out():
+    # Comments as blogs mark them up, inside and beside the article; made up for the test.
+    text = lambda page: [t for t, around in read_html(page)[1] if not around[-1].boilerplate]
+    comments = "<div id=comments class='comments-area'><ol class=comment-list><li class='comment even'><article id=div-comment-1 class=comment-body><header>Ann</header><p>I agree</article></ol></div>"
+    teasers = "<div class=related-posts><article><h3>More</h3></article></div>"
+    article = "<article class=post><header><h1>Title</h1></header><p>text</p>{}</article>"
+    assert text(f"<header>Site</header>{article.format(comments + teasers)}") == ["Title", "text"]
+    assert text(f"<main>{article.format('')}{comments}</main><article class=comment>me too</article>") == ["Title", "text"]
+
+
 def test_deep_and_long_pages(spark):
     deep = "<div>" * 3000 + "kept" + "<nav>" + "<div>" * 500 + "menu" + "</div>" * 500 + "</nav>" + "</div>" * 3000
     long = "<article>" + "".join(f"<h2>head {i}</h2><p>text {i}</p>" for i in range(4000)) + "</article>"
