@@ -76,7 +76,35 @@ def test_likelihood_prefers_word_order(spark):
     rng = np.random.default_rng(11)
     sentence = lambda: " ".join(f"{a} {b}" for a, b in zip(rng.choice(["red", "old", "big"], 100), rng.choice(["house", "tree", "dog", "sea"], 100)))
     texts = [sentence() for _ in range(300)]
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(1000, " ".join(rng.permutation(texts[0].split()))), (1001, None)], "doc_id long, text string")
-    got = pseudo_likelihood.score_texts(docs, masked_share=0.5).toPandas().set_index("doc_id")
-    assert got.per_word[:300].min() > got.per_word[1000] and got.log_likelihood[1001] == 0 and np.isnan(got.per_word[1001])
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    model = pseudo_likelihood.fit_model(docs, masked_share=0.5, passes=3, batch_size=128)
+    odd = [(0, sentence()), (1, " ".join(rng.permutation(texts[0].split()))), (2, None), (2, " \n"), (3, "red unseen"), (3, "red unseen"), (4, "x" * 500_000 + " red" * 100_000)]
+    got = pseudo_likelihood.score_texts(spark.createDataFrame(odd, docs.schema), model).toPandas().sort_values("doc_id").reset_index()
+    assert got.n_words.tolist() == [200, 200, 0, 0, 2, 2, 100_001]
+    # Each word is one of three or four, so a held-out text scores near the log of those chances.
+    assert abs(got.per_word[0] + np.log(12) / 2) < 0.2 and got.per_word[0] > got.per_word[1] + 0.5
+    assert got.log_likelihood[2] == 0 and np.isnan(got.per_word[2]) and got.log_likelihood[4] == got.log_likelihood[5] and np.isfinite(got.per_word[6])
     assert pseudo_likelihood.score_texts(docs.limit(0)).count() == 0
+
+
+def test_words_around_a_place_share_all_probability():
+    rng = np.random.default_rng(12)
+    rare, frequent = pseudo_likelihood.RARE, np.sort(rng.integers(1, 99, 8000))[::-1]
+    network = pseudo_likelihood.initial(frequent, 500)
+    network += rng.normal(0, 0.2, len(network)).astype(np.float32)
+    for around in rng.integers(0, rare + 2, (3, 4)):
+        every = pseudo_likelihood.log_probabilities(network, np.tile(around, (rare + 1, 1)), np.arange(rare + 1))
+        assert abs(np.exp(every).sum() - 1) < 1e-3
+
+
+def test_exact_counts_of_rare_words(spark):
+    # More distinct words than the network knows; those of the last two texts occur twice and once.
+    texts = [" ".join(f"w{i} w{i} w{i}" for i in range(9000)), "twice once", "twice"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = pseudo_likelihood.fit_model(docs, passes=0)
+    got = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.score_texts(docs, model).collect()}
+    known, total = pseudo_likelihood.RARE, 27_003
+    rare, others = total - 3 * known, 9002 - known
+    log = lambda n: np.log(rare / total) + np.log((n + 0.1) / (rare + 0.1 * (others + 1)))
+    assert got[2] == pytest.approx(log(2), abs=1e-3) and got[1] == pytest.approx(log(2) + log(1), abs=1e-3)
+    assert got[0] == pytest.approx(3 * known * np.log(3 / total) + 3 * (9000 - known) * log(3), rel=1e-4)
