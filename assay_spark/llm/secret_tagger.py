@@ -4,12 +4,15 @@ Three patterns give the base spans: assignments to names such as password,
 access-key ids, and long hexadecimal strings.  A conditional random field tags
 words as beginning, inside or outside a secret from their shape, the words
 around them and features of the whole text.  It learns from what the patterns
-find in a bounded sample of documents, and adds secrets that they miss.
+find in a bounded sample of documents, and from the same texts with random keys
+of other forms in those places, under no name that a pattern knows.  So it adds
+secrets that the patterns miss.
 """
 
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -39,6 +42,10 @@ SHAPES = (
     r"^[\"']", r"@", r"://", r"^[0-9.,:()+/-]+$", r"^\p{L}+[.,;:!?]*$",
 )
 AROUND = (-2, -1, 0, 1)
+# Keys to learn from where no pattern helps: their characters, and what may stand before them.
+LETTERS = string.ascii_letters + string.digits
+ALPHABETS = (LETTERS, LETTERS + "+/", LETTERS + "_-", string.ascii_lowercase + string.digits)
+LEADS = ("", "", "key ", "pwd: ", "credential ", "login ", "'", "(")
 TEXT_FEATURES = 3
 # The field learns on texts where secrets are common, so elsewhere it asks for this much more evidence.
 CAUTION = 4.0
@@ -126,13 +133,30 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.squeeze(top, axis) + np.log(np.exp(x - top).sum(axis))
 
 
+def disguised(text: str, spans: list[tuple[int, int]], rng: np.random.Generator) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` with a random key in place of each span, and where those keys are."""
+    parts, found, at, length = [], [], 0, 0
+    for start, end in spans:
+        if start < at:
+            continue
+        value = "".join(rng.choice(list(ALPHABETS[rng.integers(len(ALPHABETS))]), rng.integers(14, 48)))
+        lead = LEADS[rng.integers(len(LEADS))]
+        parts += [text[at:start], lead, value]
+        length += start - at + len(lead)
+        found.append((length, length + len(value)))
+        at, length = end, length + len(value)
+    return "".join([*parts, text[at:]]), found
+
+
 def fit_field(texts: list[str], width: int = 12, rounds: int = 120, seed: int = 1) -> Field:
     """Learns from the patterns' spans in ``texts``: the likelihood of tag sequences is raised by
     gradient steps on stretches of ``width`` words, all that hold secrets and as many others."""
-    batch = split_words(pa.array(texts, pa.string()))
+    rng = np.random.default_rng(seed)
+    known = [(text, [(s, e) for s, _, e in base_spans(text)]) for text in texts]
+    known += [disguised(text, spans, rng) for text, spans in known if spans for _ in range(2)]
+    batch = split_words(pa.array([text for text, _ in known], pa.string()))
     shapes, tags = word_shapes(batch.words), np.zeros(len(batch.codes), np.int8)
-    for i, text in enumerate(texts):
-        spans = [(s, e) for s, _, e in base_spans(text)]
+    for i, (text, spans) in enumerate(known):
         last = None
         for j, word in enumerate(WORD.finditer(text)) if spans else ():
             for span in spans:
@@ -142,7 +166,6 @@ def fit_field(texts: list[str], width: int = 12, rounds: int = 120, seed: int =
                     break
             else:
                 last = None
-    rng = np.random.default_rng(seed)
     text_of = np.repeat(np.arange(len(batch)), np.diff(batch.offsets))
     found = np.flatnonzero(tags == BEGIN)
     unusual = np.flatnonzero((tags == OUTSIDE) & shapes[batch.codes][:, 2:5].any(1))
@@ -180,14 +203,19 @@ def fit_field(texts: list[str], width: int = 12, rounds: int = 120, seed: int =
     return field
 
 
-def training_texts(docs: DataFrame, sample_documents: int) -> list[str]:
+def training_texts(docs: DataFrame, sample_documents: int, longest: int = 50_000) -> list[str]:
     """Texts for the field: at most ``sample_documents`` in which a pattern may match, and half as
-    many of all, in an order that only their content sets."""
-    texts = docs.select(F.col("text").cast("string").alias("text")).where("text is not null")
+    many of all, in an order that only their content sets.
+
+    Texts of more than ``longest`` characters are not learnt from, so the sample's size is
+    bounded.  It is chosen by hash, and only the texts chosen leave their tasks.
+    """
+    texts = docs.select(F.col("text").cast("string").alias("text")).where(F.length("text") <= longest).withColumn("hash", F.xxhash64("text"))
     hint = "(?i)(" + "|".join(NAMES) + ")[\"']? *[:=]|AKIA[A-Z0-9]{16}"
-    named = texts.where(F.col("text").rlike(hint)).orderBy(F.xxhash64("text")).limit(sample_documents)
-    others = texts.orderBy(F.xxhash64("text")).limit(sample_documents // 2)
-    return [r.text for r in named.union(others).toLocalIterator()]
+    hashes = texts.select("hash", F.col("text").rlike(hint).alias("named")).distinct()
+    named = hashes.where("named").orderBy("hash").limit(sample_documents)
+    chosen = {r.hash for r in named.union(hashes.orderBy("hash").limit(sample_documents // 2)).collect()}
+    return [r.text for r in texts.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash").toLocalIterator()]
 
 
 def secrets_of(texts: pa.Array, field: Field) -> Iterator[tuple[str, list[tuple[int, int, int]]]]:

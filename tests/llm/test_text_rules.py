@@ -1,9 +1,11 @@
 """Line quality, SimHash groups, secrets and page text on small made-up texts."""
 
+import itertools
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from assay_spark.llm import line_quality, secret_tagger, simhash, wrapper_induction
 from assay_spark.llm.html_trees import read_html
@@ -111,13 +113,34 @@ def test_field_finds_secrets_without_a_pattern():
     secret = lambda: "".join(rng.choice(list("0123456789abcdef"), 20))  # made up, too short for the pattern
     words = lambda: " ".join(rng.choice(["the", "lab", "of", "measured", "value"], 12))
     field = secret_tagger.fit_field([f"{words()} password={secret()} {words()}" for _ in range(200)] + [words() for _ in range(100)])
-    import pyarrow as pa
-
     text = f"{words()} passphrase={secret()} {words()}"
     (_, spans), (_, none) = secret_tagger.secrets_of(pa.array([text, words()]), field)
     assert [text[s:e].startswith("passphrase=") for s, _, e in spans] == [True] and none == []
 
 
+def test_field_finds_keys_under_no_name():
+    rng = np.random.default_rng(14)
+    words = lambda: " ".join(rng.choice(["the", "lab", "measured", "at", "12.5", "a.b7@c3.example", "10.0.0.1", "Überprüfung", "2024-01-05", "HPLC-MS"], 15))
+    token = lambda: "".join(rng.choice(list("0123456789abcdef"), 40))  # made up
+    field = secret_tagger.fit_field([f"{words()} token = \"{token()}\" {words()}" for _ in range(200)] + [words() for _ in range(100)])
+    keys = ["sk_test_" + "".join(rng.choice(list("abcdefghXYZ0123456789"), 24)) for _ in range(200)]  # made up
+    found = list(secret_tagger.secrets_of(pa.array([f"{words()} {key} {words()}" for key in keys]), field))
+    assert np.mean([[text[s:e] for s, _, e in spans] == [key] for (text, spans), key in zip(found, keys)]) >= 0.9
+    assert not any(spans for _, spans in secret_tagger.secrets_of(pa.array([words() for _ in range(200)]), field))
+
+
+def test_best_tags_equal_brute_force():
+    rng = np.random.default_rng(15)
+    for _ in range(40):
+        steps, counts = rng.normal(0, 1, (3, 3)), rng.integers(0, 6, 4)
+        scores, offsets = rng.normal(0, 3, (counts.sum(), 3)), np.concatenate([[0], np.cumsum(counts)])
+        got = secret_tagger.Field(None, None, steps).decode(scores, offsets)
+        for a, b in zip(offsets, offsets[1:]):
+            total = lambda tags: sum(scores[a + i, t] for i, t in enumerate(tags)) + sum(steps[x, y] for x, y in zip(tags, tags[1:]))
+            best = max(itertools.product(range(3), repeat=b - a), key=total)
+            assert total(got[a:b]) == total(best)
+
+
 def test_main_text_of_pages(spark):
     page = lambda n, body: f"""<html><head><title>t{n}</title><script>var a="</p>";</script></head><body><nav><a href="x">menu {n}</a></nav>
         <div class="site-header">Site</div><div>Welcome to all</div>{body}<div id="comments"><p>reader {n}</p></div><footer>f{n}</footer></body>"""
