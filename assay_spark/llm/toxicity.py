@@ -16,12 +16,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assay_spark.llm.text_batches import WordBatch, split_words, text_slices
+from assay_spark.plans.output import write_table
+from assay_spark.session import work_path
 
 BUCKETS, SIZE, FILTERS, WIDTHS = 1 << 15, 8, 8, (1, 2, 3)
+BINS = 1000  # of scores, when thresholds are set
 PAD = BUCKETS  # the row of zeros after a text's last word
 SIGNS = ".,;:!?\"'()[]{}*#$%&"
 
@@ -132,47 +135,41 @@ def train(texts: list[str], labels: np.ndarray, share: float, steps: int = 1000,
     return net
 
 
-def language_thresholds(scores: np.ndarray, labels: np.ndarray, languages: list, least: int = 20) -> dict:
-    """Per language the threshold with the best F1 on documents not trained on; under the key
-    None that of all languages, which also serves those with fewer than ``least`` toxic ones."""
-
-    def best(s: np.ndarray, y: np.ndarray) -> float:
-        order = np.argsort(-s)
-        s, hits = s[order], np.cumsum(y[order])
-        f1 = 2 * hits / (np.arange(1, len(s) + 1) + max(y.sum(), 1))
-        top = int(f1.argmax())
-        return float((s[top] + (s[top + 1] if top + 1 < len(s) else 0)) / 2)
-
-    names = np.array([x or "" for x in languages], dtype=object)
-    found = {None: best(scores, labels) if len(scores) else 0.5}
-    for name in set(names):
-        own = names == name
-        if labels[own].sum() >= least:
-            found[name] = best(scores[own], labels[own])
-    return found
+def best_thresholds(rated: DataFrame, key: str) -> DataFrame:
+    """(``key``, threshold) with the best F1 for every ``key`` with labels of both kinds, from
+    scores and labels (``key``, score, toxic) counted in narrow bins of scores."""
+    bins = rated.groupBy(key, F.floor(F.col("score") * BINS).alias("bin")).agg(F.count("*").alias("n"), F.sum("toxic").alias("hits"))
+    down = Window.partitionBy(key).orderBy(F.desc("bin"))
+    f1 = 2 * F.sum("hits").over(down) / (F.sum("n").over(down) + F.sum("hits").over(Window.partitionBy(key)))
+    edge = (F.col("bin") + F.coalesce(F.lead("bin").over(down) + 1, F.col("bin"))) / (2 * BINS)
+    rated_bins = bins.select(key, "n", "hits", "bin", f1.alias("f1"), edge.alias("edge"))
+    return rated_bins.groupBy(key).agg(
+        F.max_by("edge", F.struct("f1", "bin")).alias("threshold"), F.sum("hits").alias("toxic"), F.sum("n").alias("n")
+    ).where("toxic > 0 and toxic < n").select(key, "threshold")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample_documents: int = 6000) -> DataFrame:
     """(doc_id, score, lang, threshold, flagged) of every row of ``docs`` (doc_id, text, lang).
 
-    ``labels`` (doc_id, toxic) are the rows to learn from; at most half of
-    ``sample_documents`` of each label are used, a fifth of them to set each
-    language's threshold.  Only the text decides the score; the language only sets
-    which threshold ``flagged`` uses.  A null or empty text is scored as one without
-    words.  Without labels of both kinds all scores are the share of label 1.
+    ``labels`` (doc_id, toxic) are the rows to learn from.  The network is trained on at
+    most half of ``sample_documents`` of each label, from four fifths of the rows.  All
+    other labelled rows set the thresholds: one for each language that has both labels
+    among them, and one of all languages for the rest.  Only the text decides the score;
+    the language only sets which threshold ``flagged`` uses.  A null or empty text is
+    scored as one without words.  Without labels of both kinds all scores are the share
+    of label 1.
     """
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = labels.agg(F.avg("toxic")).first()[0] or 0.0
     order = F.xxhash64("doc_id")
-    chosen = [labels.where(F.col("toxic") == y).orderBy(order, "doc_id").limit(sample_documents // 2) for y in (0, 1)]
-    sample = docs.select("doc_id", "text", "lang").join(chosen[0].union(chosen[1]), "doc_id").orderBy(order, "doc_id")
-    rows = list(sample.select("text", "lang", "toxic").toLocalIterator())
+    to_learn = labels.where(F.pmod(order, F.lit(5)) != 0)
+    chosen = [to_learn.where(F.col("toxic") == y).orderBy(order, "doc_id").limit(sample_documents // 2) for y in (0, 1)]
+    sample = write_table(chosen[0].union(chosen[1]), work_path(docs.sparkSession, "toxicity"), "sample")
+    rows = list(docs.select("doc_id", "text").join(sample, "doc_id").orderBy(order, "doc_id").select("text", "toxic").toLocalIterator())
     truth = np.array([r.toxic for r in rows], np.float32)
     if len(set(truth.tolist())) < 2:
         return docs.select(F.col("doc_id").cast("long"), F.lit(float(share)).alias("score"), "lang", F.lit(0.5).alias("threshold"), F.lit(share >= 0.5).alias("flagged"))
-    held = len(rows) // 5
-    network = train([r.text or "" for r in rows[held:]], truth[held:], share)
-    thresholds = language_thresholds(network.scores(split_words(pa.array([r.text for r in rows[:held]], pa.string()))), truth[:held], [r.lang for r in rows[:held]])
+    network = train([r.text or "" for r in rows], truth, share)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,6 +178,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample_documents: int = 6
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(network.scores(split_words(part.column(1)))), part.column(2)], names=["doc_id", "score", "lang"])
 
-    scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string")).mapInArrow(score, "doc_id long, score double, lang string")
-    known = [F.when(F.coalesce("lang", F.lit("")) == name, F.lit(value)) for name, value in thresholds.items() if name is not None]
-    return scored.withColumn("threshold", F.coalesce(*known, F.lit(thresholds[None]))).withColumn("flagged", F.col("score") >= F.col("threshold"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
+    scored = write_table(texts.mapInArrow(score, "doc_id long, score double, lang string"), work_path(docs.sparkSession, "toxicity"), "scores")
+    rated = scored.join(labels.join(sample, "doc_id", "left_anti"), "doc_id")
+    overall = best_thresholds(rated.withColumn("every", F.lit(True)), "every").first()
+    own = best_thresholds(rated, "lang").withColumnRenamed("lang", "language")
+    threshold = F.coalesce("threshold", F.lit(overall.threshold if overall else 0.5))
+    return scored.join(own, F.col("lang").eqNullSafe(F.col("language")), "left").select(
+        "doc_id", "score", "lang", threshold.alias("threshold"), (F.col("score") >= threshold).alias("flagged"))

@@ -72,6 +72,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.score_toxicity(docs, labels.limit(0)).count() == 902
 
 
+def test_thresholds_have_the_best_f1(spark):
+    rng = np.random.default_rng(13)
+    rows = [(lang, float(np.floor(1000 * x) / 1000 + 0.0005), int(x + rng.normal(0, 0.2) > cut)) for lang, cut in (("en", 0.8), (None, 0.4)) for x in rng.random(400)]
+    rows += [("de", 0.9, 1), ("fr", 0.1, 0), ("fr", 0.2, 0)]  # one label only
+    got = {r.lang: r.threshold for r in toxicity.best_thresholds(spark.createDataFrame(rows, "lang string, score double, toxic int"), "lang").collect()}
+    assert set(got) == {"en", None}
+    for lang, threshold in got.items():
+        own = [(s, y) for name, s, y in rows if name == lang]
+        f1 = lambda at: 2 * sum(y for s, y in own if s >= at) / (sum(s >= at for s, _ in own) + sum(y for _, y in own))
+        assert f1(threshold) == pytest.approx(max(f1(s) for s, _ in own))
+
+
 def test_likelihood_prefers_word_order(spark):
     rng = np.random.default_rng(11)
     sentence = lambda: " ".join(f"{a} {b}" for a, b in zip(rng.choice(["red", "old", "big"], 100), rng.choice(["house", "tree", "dog", "sea"], 100)))
