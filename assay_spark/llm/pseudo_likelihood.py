@@ -28,7 +28,7 @@ from assay_spark.llm.text_batches import WordBatch, split_words, text_slices
 from assay_spark.plans.output import write_table
 from assay_spark.session import work_path
 
-GROUPS, GROUP = 128, 64
+GROUPS, GROUP = 64, 64
 RARE = GROUPS * GROUP  # stands for every word without an output of its own
 NOTHING = RARE + 1  # stands for what lies beyond a text's ends
 SIZE, HIDDEN = 12, 32
@@ -63,9 +63,19 @@ def initial(counts: np.ndarray, rare: float, seed: int = 1) -> np.ndarray:
     return parameters
 
 
-def log_softmax(scores: np.ndarray) -> np.ndarray:
-    scores = scores - scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Turns each row of ``scores`` into probabilities, in place."""
+    scores -= scores.max(1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(1, keepdims=True)
+    return scores
+
+
+def log_chances(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The logarithm of one probability in each row; ``scores`` are overwritten."""
+    scores -= scores.max(1, keepdims=True)
+    own = scores[np.arange(len(chosen)), chosen]
+    return own - np.log(np.exp(scores, out=scores).sum(1))
 
 
 def by_group(words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -87,9 +97,9 @@ def log_probabilities(parameters: np.ndarray, around: np.ndarray, words: np.ndar
     """Of each word given those around it; for a rare word, that of the group of rare words."""
     rows, inner, groups, group_bias, outputs, word_bias = parts(parameters)
     hidden = np.tanh(sum((rows @ inner[k])[around[:, k]] for k in range(len(AROUND))))
-    logs = log_softmax(hidden @ groups + group_bias)[np.arange(len(words)), words // GROUP]
+    logs = log_chances(hidden @ groups + group_bias, words // GROUP)
     for group, at in by_group(words):
-        logs[at] += log_softmax(hidden[at] @ outputs[group] + word_bias[group])[np.arange(len(at)), words[at] % GROUP]
+        logs[at] += log_chances(hidden[at] @ outputs[group] + word_bias[group], words[at] % GROUP)
     return logs
 
 
@@ -99,22 +109,23 @@ def train_step(parameters: np.ndarray, squares: np.ndarray, around: np.ndarray,
     gradient = np.zeros_like(parameters)
     to_rows, to_inner, to_groups, to_group_bias, to_outputs, to_word_bias = parts(gradient)
     vectors = rows[around]
-    hidden = np.tanh(np.einsum("nks,ksh->nh", vectors, inner, optimize=True))
-    error = np.exp(log_softmax(hidden @ groups + group_bias))
+    hidden = np.tanh(vectors.reshape(len(words), -1) @ inner.reshape(-1, HIDDEN))
+    error = softmax(hidden @ groups + group_bias)
     error[np.arange(len(words)), words // GROUP] -= 1
     to_groups += hidden.T @ error
     to_group_bias += error.sum(0)
     back = error @ groups.T
     for group, at in by_group(words):
-        error = np.exp(log_softmax(hidden[at] @ outputs[group] + word_bias[group]))
+        own = hidden[at]
+        error = softmax(own @ outputs[group] + word_bias[group])
         error[np.arange(len(at)), words[at] % GROUP] -= 1
-        to_outputs[group] = hidden[at].T @ error
+        to_outputs[group] = own.T @ error
         to_word_bias[group] = error.sum(0)
         back[at] += error @ outputs[group].T
     back *= 1 - hidden**2
-    for k in range(len(AROUND)):
-        to_inner[k] = vectors[:, k].T @ back
-        np.add.at(to_rows, around[:, k], back @ inner[k].T)
+    to_inner += (vectors.reshape(len(words), -1).T @ back).reshape(inner.shape)
+    cells = around[..., None] * SIZE + np.arange(SIZE)
+    to_rows += np.bincount(cells.ravel(), (back @ inner.reshape(-1, HIDDEN).T).ravel(), rows.size).reshape(rows.shape)
     squares += gradient**2
     parameters -= rate * gradient / np.sqrt(squares)
 
@@ -177,7 +188,7 @@ def average_copies(docs: DataFrame, model: Model, masked_share: float, seed: int
     return (before + change[:size] / max(change[size], 1)).astype(np.float32)
 
 
-def fit_model(docs: DataFrame, masked_share: float = 0.0625, passes: int = 2, batch_size: int = 1024) -> Model:
+def fit_model(docs: DataFrame, masked_share: float = 0.125, passes: int = 1, batch_size: int = 2048) -> Model:
     """Counts the words of ``docs`` (text) and trains the network on ``masked_share`` of them in each
     of the passes, after which the tasks' copies are averaged."""
     counts = write_table(count_words(docs), work_path(docs.sparkSession, "pseudo_likelihood"), "word_counts")
@@ -209,8 +220,8 @@ def score_texts(docs: DataFrame, model: Model | None = None) -> DataFrame:
                 batch = split_words(frame.column(2).slice(a, b - a))
                 words, text_of = coded(batch, frequent), np.repeat(np.arange(len(batch)), np.diff(batch.offsets))
                 logs = np.empty(len(words))
-                for i in range(0, len(words), 32_768):
-                    at = np.arange(i, min(i + 32_768, len(words)))
+                for i in range(0, len(words), 8192):
+                    at = np.arange(i, min(i + 8192, len(words)))
                     logs[at] = log_probabilities(parameters, contexts(words, batch.offsets, at, text_of), words[at])
                 rare = words == RARE
                 ends = np.concatenate([[0], np.cumsum(rare)])[batch.offsets]

@@ -101,7 +101,7 @@ def test_likelihood_prefers_word_order(spark):
 
 def test_words_around_a_place_share_all_probability():
     rng = np.random.default_rng(12)
-    rare, frequent = pseudo_likelihood.RARE, np.sort(rng.integers(1, 99, 8000))[::-1]
+    rare, frequent = pseudo_likelihood.RARE, np.sort(rng.integers(1, 99, 4000))[::-1]
     network = pseudo_likelihood.initial(frequent, 500)
     network += rng.normal(0, 0.2, len(network)).astype(np.float32)
     for around in rng.integers(0, rare + 2, (3, 4)):
@@ -111,12 +111,12 @@ def test_words_around_a_place_share_all_probability():
 
 def test_exact_counts_of_rare_words(spark):
     # More distinct words than the network knows; those of the last two texts occur twice and once.
-    texts = [" ".join(f"w{i} w{i} w{i}" for i in range(9000)), "twice once", "twice"]
+    texts = [" ".join(f"w{i} w{i} w{i}" for i in range(5000)), "twice once", "twice"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     model = pseudo_likelihood.fit_model(docs, passes=0)
     got = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.score_texts(docs, model).collect()}
-    known, total = pseudo_likelihood.RARE, 27_003
-    rare, others = total - 3 * known, 9002 - known
+    known, total = pseudo_likelihood.RARE, 15_003
+    rare, others = total - 3 * known, 5002 - known
     log = lambda n: np.log(rare / total) + np.log((n + 0.1) / (rare + 0.1 * (others + 1)))
     assert got[2] == pytest.approx(log(2), abs=1e-3) and got[1] == pytest.approx(log(2) + log(1), abs=1e-3)
-    assert got[0] == pytest.approx(3 * known * np.log(3 / total) + 3 * (9000 - known) * log(3), rel=1e-4)
+    assert got[0] == pytest.approx(3 * known * np.log(3 / total) + 3 * (5000 - known) * log(3), rel=1e-4)
