@@ -7,8 +7,8 @@ import random
 
 import pytest
 
-from assay_spark.operators import results, summary
-from assay_spark.streaming.current_table import CurrentResults
+from assay_spark.operators import distribution, results, summary
+from assay_spark.streaming.current_table import MOST_RANGES, CurrentResults
 from fixtures import T0, lims_frame
 from test_distribution import check_rank_bound
 
@@ -71,3 +71,12 @@ def test_box_stats_from_stored_sketches(spark, tmp_path):
         values |= new
         table.merge(load(spark, *((i, str(v), number) for i, v in new.items())), number)
         check_rank_bound(table.box_stats().collect(), {(1, "X"): [100 * (v / 10) for v in values.values()]})
+
+
+def test_a_wide_first_load_gets_fewer_ranges(spark, tmp_path):
+    """Folders stay few however many ids a load spans, and the width holds for later loads."""
+    CurrentResults(spark, str(tmp_path), ids_to_a_range=1).merge(load(spark, *((i, str(i), 0) for i in range(300))), 0)
+    assert 100 < len(files(tmp_path / "results")) <= MOST_RANGES
+    table = CurrentResults(spark, str(tmp_path), ids_to_a_range=1)
+    table.merge(load(spark, (7, "new", 1)), 1)
+    assert {r.result_id: r.result_text for r in table.results().collect()} == {i: "new" if i == 7 else str(i) for i in range(300)}
