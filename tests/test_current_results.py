@@ -80,3 +80,11 @@ def test_a_wide_first_load_gets_fewer_ranges(spark, tmp_path):
     table = CurrentResults(spark, str(tmp_path), ids_to_a_range=1)
     table.merge(load(spark, (7, "new", 1)), 1)
     assert {r.result_id: r.result_text for r in table.results().collect()} == {i: "new" if i == 7 else str(i) for i in range(300)}
+
+
+def test_statistics_are_computed_when_asked_for(spark, tmp_path):
+    table = CurrentResults(spark, str(tmp_path))
+    table.merge(load(spark, (1, "9", 0), (2, "11", 0)), 0)
+    assert not files(tmp_path / "partial") and not files(tmp_path / "recoveries")
+    assert table.level_summary().first().mean == 10
+    assert files(tmp_path / "partial") and not files(tmp_path / "recoveries")
