@@ -88,3 +88,13 @@ def test_statistics_are_computed_when_asked_for(spark, tmp_path):
     assert not files(tmp_path / "partial") and not files(tmp_path / "recoveries")
     assert table.level_summary().first().mean == 10
     assert files(tmp_path / "partial") and not files(tmp_path / "recoveries")
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sketches_meet_their_points_once(spark):
+    points = spark.createDataFrame([(1, "X", 10.0, 0, float(v)) for v in [*range(90, 111), 500]], "study_id long, compound string, level double, id_range long, recovery_pct double")
+    parts = distribution.sketch_recoveries(points, ["id_range"])
+    assert "Join" not in plan(parts) and parts.first().tail == [500.0]
