@@ -98,3 +98,8 @@ def test_sketches_meet_their_points_once(spark):
     points = spark.createDataFrame([(1, "X", 10.0, 0, float(v)) for v in [*range(90, 111), 500]], "study_id long, compound string, level double, id_range long, recovery_pct double")
     parts = distribution.sketch_recoveries(points, ["id_range"])
     assert "Join" not in plan(parts) and parts.first().tail == [500.0]
+
+
+def test_stored_results_are_summarised_without_a_second_reduction(spark):
+    valid = results.valid_among_current(load(spark, (1, "9", 0), (2, "ND", 0)))
+    assert "Exchange" not in plan(valid) and [r.measurement for r in valid.collect()] == [9.0]
