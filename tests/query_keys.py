@@ -32,4 +32,5 @@ KEYS = {
     "validated_ranges": [*G[:2], "from_level"], "intermediate_precision": G, "validate_wide_table": G,
     "interlab_comparison": ["method_code", *G[1:], "lab_code"], "validate_xlsx_folder": ["file_name", *G[1:]],
     "validate_xlsx_stream": ["file_name", *G[1:]],
+    "reupload_changes": G, "lab_method_scope": ["lab_code", "method_code", "compound", "from_level"],
 }
