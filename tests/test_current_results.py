@@ -9,7 +9,8 @@ import pytest
 
 from assay_spark.operators import distribution, results, summary
 from assay_spark.streaming.current_table import MOST_RANGES, CurrentResults
-from fixtures import T0, lims_frame
+from assay_spark.streaming.results import latest_report, read_results_stream, start_report_stream
+from fixtures import T0, golden_limits, lims_frame
 from test_distribution import check_rank_bound
 
 
@@ -103,3 +104,13 @@ def test_sketches_meet_their_points_once(spark):
 def test_stored_results_are_summarised_without_a_second_reduction(spark):
     valid = results.valid_among_current(load(spark, (1, "9", 0), (2, "ND", 0)))
     assert "Exchange" not in plan(valid) and [r.measurement for r in valid.collect()] == [9.0]
+
+
+def test_a_report_stream_keeps_no_sketches(spark, tmp_path):
+    """Verdicts need the level statistics alone."""
+    rows, table = load(spark, (1, "9", 0), (2, "11", 0)), CurrentResults(spark, str(tmp_path / "table"))
+    rows.write.parquet(str(tmp_path / "incoming"))
+    stream = read_results_stream(spark, str(tmp_path / "incoming"), rows.schema)
+    start_report_stream(stream, table, str(tmp_path / "report"), str(tmp_path / "checkpoint"), golden_limits(spark)).awaitTermination()
+    assert latest_report(spark, str(tmp_path / "report")).count() == 1
+    assert files(tmp_path / "table/partial") and not files(tmp_path / "table/recoveries")
