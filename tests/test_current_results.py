@@ -9,7 +9,7 @@ import pytest
 
 from assay_spark.operators import distribution, results, summary
 from assay_spark.streaming.current_table import MOST_RANGES, CurrentResults
-from assay_spark.streaming.results import MEASURED_COLUMNS, latest_report, read_results_stream, start_report_stream
+from assay_spark.streaming.results import MEASURED_COLUMNS, latest_report, read_results_stream, start_report_stream, start_results_stream
 from fixtures import T0, golden_limits, lims_frame
 from test_distribution import check_rank_bound
 
@@ -123,3 +123,11 @@ def test_verdicts_need_only_the_measured_columns(spark, tmp_path):
     start_report_stream(stream, table, str(tmp_path / "report"), str(tmp_path / "checkpoint"), golden_limits(spark)).awaitTermination()
     assert latest_report(spark, str(tmp_path / "report")).count() == 1
     assert table.results().columns == MEASURED_COLUMNS and table.level_summary().first().mean == 10.5
+
+
+def test_summaries_need_only_the_measured_columns(spark, tmp_path):
+    rows, table = load(spark, (1, "9", 0), (2, "11", 0), (2, "13", 1)), CurrentResults(spark, str(tmp_path / "table"))
+    rows.write.parquet(str(tmp_path / "incoming"))
+    stream = read_results_stream(spark, str(tmp_path / "incoming"), rows.select(*MEASURED_COLUMNS).schema)
+    start_results_stream(stream, table, str(tmp_path / "checkpoint"), ["partial"]).awaitTermination()
+    assert table.level_summary().first() == summary.level_summary(results.valid_measurements(rows, ())).first()
