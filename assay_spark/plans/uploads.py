@@ -36,7 +36,7 @@ def decode_upload_folder(spark: SparkSession, folder: str, out_dir: str) -> dict
 
     A corrupt file, and one whose name is no study number, gives an issue with its path.
     """
-    files, cells = write_decoded(read_workbook_folder(spark, folder), out_dir)
+    files, cells = write_decoded(read_workbook_folder(spark, folder, alone=True), out_dir)
     study = F.regexp_extract(plain_name("path"), r"^([0-9]+)\.[^.]+$", 1).try_cast("long").alias("study_id")
     cells = cells.select(study, "sheet", "row_no", "col_no", "value").where("study_id IS NOT NULL")
     issues = files.select(

@@ -1,8 +1,9 @@
 """Folders of .xlsx workbooks as a Spark data source, for batch jobs and streams.
 
 Files are listed by the source itself, so every ``.xlsx`` file counts whatever its
-name, in subfolders too.  Each file is a partition of its own and is decoded where
-its task runs.  A file that cannot be opened or decoded gives a row with the error.
+name, in subfolders too.  Files are decoded one at a time, where their task runs.  Starting
+a task takes longer than decoding a usual workbook, so in large folders several files share
+one unless ``alone`` is set.  A file that cannot be opened or decoded gives a row with the error.
 
 A stream hands out every file once.  The files found so far are kept as numbered
 lists in the folder ``index``, and a list's number is the stream's offset, so a
@@ -24,8 +25,10 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStrea
 
 from assay_spark.sources.xlsx import CELL_SCHEMA, decoded_batches, open_storage
 
-# Beyond so many files, several share a partition.
 MAX_PARTITIONS = 10_000
+# Folders with more files than this put up to FILES_TOGETHER of them into a partition.
+FEW_FILES = 200
+FILES_TOGETHER = 64
 
 
 @dataclass
@@ -42,17 +45,18 @@ def list_workbooks(folder: str) -> list[str]:
     return sorted(posixpath.relpath(f.path, root) for f in found if f.type == FileType.File and f.path.lower().endswith(".xlsx"))
 
 
-def deal(names: list[str]) -> list[SomeFiles]:
-    parts = min(len(names), MAX_PARTITIONS)
+def deal(names: list[str], alone: bool = False) -> list[SomeFiles]:
+    wanted = len(names) if alone else max(FEW_FILES, -(-len(names) // FILES_TOGETHER))
+    parts = min(len(names), wanted, MAX_PARTITIONS)
     return [SomeFiles(names[i::parts]) for i in range(parts)]
 
 
 class CellReader(DataSourceReader):
     def __init__(self, options: dict[str, str]) -> None:
-        self.folder = options["path"]
+        self.folder, self.alone = options["path"], options.get("alone") == "true"
 
     def partitions(self) -> list[SomeFiles]:
-        return deal(list_workbooks(self.folder))
+        return deal(list_workbooks(self.folder), self.alone)
 
     def read(self, partition: SomeFiles | None) -> Iterator[pa.RecordBatch]:
         storage, root = open_storage(self.folder)
@@ -92,7 +96,7 @@ class CellStreamReader(CellReader, DataSourceStreamReader):
         return {"lists": self.lists}
 
     def partitions(self, start: dict, end: dict) -> list[SomeFiles]:
-        return deal([name for number in range(start["lists"], end["lists"]) for name in self._list(number)])
+        return deal([name for number in range(start["lists"], end["lists"]) for name in self._list(number)], self.alone)
 
 
 class WorkbookCells(DataSource):
@@ -112,11 +116,11 @@ class WorkbookCells(DataSource):
         return CellStreamReader(self.options)
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_workbook_folder(spark: SparkSession, folder: str, alone: bool = False) -> DataFrame:
     """The cells of every ``.xlsx`` file of a folder; each file ends with a row without a
-    sheet, which holds its error, if any."""
+    sheet, which holds its error, if any.  ``alone`` gives each file a task of its own."""
     spark.dataSource.register(WorkbookCells)
-    return spark.read.format("workbook_cells").load(folder)
+    return spark.read.format("workbook_cells").option("alone", alone).load(folder)
 
 
 def stream_workbook_folder(spark: SparkSession, folder: str, index: str) -> DataFrame:

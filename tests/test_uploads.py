@@ -11,6 +11,7 @@ import zipfile
 import pytest
 
 from assay_spark.plans import uploads, workbooks
+from assay_spark.sources.workbook_files import deal
 from assay_spark.sources.xlsx import build_workbooks, date_text, decode_workbook, encode_workbook
 from assay_spark.streaming import uploads as upload_stream
 from fixtures import golden_cells, studies_frame, study
@@ -98,3 +99,10 @@ def test_workbooks_are_built_in_many_small_tasks(spark):
     cells = spark.range(100).selectExpr("id AS study_id", "'S' AS sheet")
     books = build_workbooks(cells, lambda pdf: pdf[["study_id"]], "study_id long")
     assert books.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) and books.count() == 100
+
+
+def test_files_of_a_large_folder_share_tasks():
+    names = [f"{i}.xlsx" for i in range(64_000)]
+    parts = deal(names)
+    assert sorted(name for part in parts for name in part.names) == sorted(names)
+    assert len(parts) == 1000 and len(deal(names[:150])) == 150 and len(deal(names[:5000], alone=True)) == 5000
