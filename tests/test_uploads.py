@@ -11,7 +11,7 @@ import zipfile
 import pytest
 
 from assay_spark.plans import uploads, workbooks
-from assay_spark.sources.workbook_files import deal
+from assay_spark.sources.workbook_files import CellStreamReader, deal
 from assay_spark.sources.xlsx import build_workbooks, date_text, decode_workbook, encode_workbook
 from assay_spark.streaming import uploads as upload_stream
 from fixtures import golden_cells, studies_frame, study
@@ -106,3 +106,12 @@ def test_files_of_a_large_folder_share_tasks():
     parts = deal(names)
     assert sorted(name for part in parts for name in part.names) == sorted(names)
     assert len(parts) == 1000 and len(deal(names[:150])) == 150 and len(deal(names[:5000], alone=True)) == 5000
+
+
+def test_files_that_arrive_together_share_tasks(tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(450):
+        (tmp_path / "in" / f"{i}.xlsx").touch()
+    reader = CellStreamReader({"path": str(tmp_path / "in"), "index": str(tmp_path / "index")})
+    parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert len(parts) == 200 and len({name for part in parts for name in part.names}) == 450
