@@ -8,7 +8,7 @@ import random
 import pytest
 
 from assay_spark.operators import distribution, results, summary
-from assay_spark.streaming.current_table import MOST_RANGES, CurrentResults
+from assay_spark.streaming.current_table import IDS_TO_A_TASK, MOST_RANGES, CurrentResults
 from assay_spark.streaming.results import MEASURED_COLUMNS, latest_report, read_results_stream, start_report_stream, start_results_stream
 from fixtures import T0, golden_limits, lims_frame
 from test_distribution import check_rank_bound
@@ -131,3 +131,13 @@ def test_summaries_need_only_the_measured_columns(spark, tmp_path):
     stream = read_results_stream(spark, str(tmp_path / "incoming"), rows.select(*MEASURED_COLUMNS).schema)
     start_results_stream(stream, table, str(tmp_path / "checkpoint"), ["partial"]).awaitTermination()
     assert table.level_summary().first() == summary.level_summary(results.valid_measurements(rows, ())).first()
+
+
+def test_a_wide_range_is_merged_in_many_tasks(spark, tmp_path):
+    """However wide its ranges are, a task sorts the results of a bounded number of ids."""
+    rows = load(spark, *((i * IDS_TO_A_TASK, str(i), day) for i in range(6) for day in (0, 1)))
+    table = CurrentResults(spark, str(tmp_path), ids_to_a_range=6 * IDS_TO_A_TASK)
+    table.merge(rows, 0)
+    assert len(files(tmp_path / "results")) == 6 and table.results().count() == 6
+    dealt = results.current_results(table._dealt(rows, 1), within=["id_range", "task"])
+    assert plan(dealt).count("Exchange") == 1 and dealt.rdd.getNumPartitions() == 6
